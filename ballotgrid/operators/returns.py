@@ -92,11 +92,13 @@ def top_office_rows(current: DataFrame) -> DataFrame:
 
 
 def candidate_votes(current: DataFrame, keys: list[str]) -> DataFrame:
-    """Votes per candidate of a contest; party is the candidate's largest-vote party label."""
+    """Votes per candidate of a contest; party is the label of the candidate's largest-vote row
+    that has one (null only when no row has a party)."""
     v = F.coalesce(F.col("votes"), F.lit(0))
+    labelled = F.when(F.col("party").isNotNull(), F.struct(v, F.col("party")))
     return current.groupBy(*keys, "candidate").agg(
         F.sum(v).cast("long").alias("votes"),
-        F.max_by("party", F.struct(F.coalesce(F.col("votes"), F.lit(0)), F.col("party"))).alias("party"),
+        F.max_by("party", labelled).alias("party"),
     )
 
 

@@ -10,8 +10,6 @@ collapses those rows to one per result.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +60,7 @@ class CurrentResultsTable:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = p.getFileSystem(conf)
-        return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, "_SUCCESS")))
+        return fs.exists(p) and len(fs.listStatus(p)) > 0
 
     def state(self) -> DataFrame:
         schema = SCHEMAS["vote_returns"]

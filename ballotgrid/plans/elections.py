@@ -215,12 +215,13 @@ def uncontested_contests(spark: SparkSession, root: str) -> DataFrame:
     cur = all_current(spark, root)
     per = cur.groupBy(*keys, "candidate", "cntyvtd").agg(
         F.sum(F.coalesce("votes", F.lit(0))).alias("v"),
-        F.max_by("party", F.coalesce("votes", F.lit(0))).alias("party"),
+        F.max_by("party", F.when(F.col("party").isNotNull(), F.struct(F.coalesce("votes", F.lit(0)), "party")))
+        .alias("party"),
     )
     g = per.groupBy(*keys).agg(
         F.countDistinct("candidate").alias("_n"),
         F.min("candidate").alias("candidate"),
-        F.max_by("party", F.struct("v", "party")).alias("party"),
+        F.max_by("party", F.when(F.col("party").isNotNull(), F.struct("v", "party"))).alias("party"),
         F.sum("v").cast("long").alias("votes"),
         F.countDistinct("cntyvtd").alias("precincts"),
     )
@@ -371,7 +372,7 @@ FROM cur GROUP BY election_year, office
 
 CONTEST_WINNERS_SQL = CURRENT_REPORTS_SQL + """
 , c AS (SELECT election_year, office, candidate, CAST(sum(coalesce(votes, 0)) AS BIGINT) AS votes,
-               arg_max(party, (coalesce(votes, 0), party)) AS party
+               arg_max(party, CASE WHEN party IS NOT NULL THEN (coalesce(votes, 0), party) END) AS party
         FROM cur GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY election_year, office ORDER BY votes DESC, candidate) AS rk,
              sum(votes) OVER (PARTITION BY election_year, office) AS allv,
@@ -384,7 +385,8 @@ FROM r WHERE rk = 1
 """
 
 UNCONTESTED_CONTESTS_SQL = CURRENT_REPORTS_SQL + """
-SELECT election_year, office, min(candidate) AS candidate, arg_max(party, coalesce(votes, 0)) AS party,
+SELECT election_year, office, min(candidate) AS candidate,
+       arg_max(party, CASE WHEN party IS NOT NULL THEN (coalesce(votes, 0), party) END) AS party,
        CAST(sum(coalesce(votes, 0)) AS BIGINT) AS votes, count(DISTINCT cntyvtd) AS precincts
 FROM cur GROUP BY election_year, office HAVING count(DISTINCT candidate) = 1
 """
@@ -504,7 +506,7 @@ g AS (SELECT election_year, district,
              CAST(sum(CASE WHEN party = 'D' THEN coalesce(votes, 0) ELSE 0 END) AS BIGINT) AS dem_votes
       FROM h GROUP BY ALL),
 c AS (SELECT election_year, district, candidate, sum(coalesce(votes, 0)) AS votes,
-             arg_max(party, (coalesce(votes, 0), party)) AS party FROM h GROUP BY ALL),
+             arg_max(party, CASE WHEN party IS NOT NULL THEN (coalesce(votes, 0), party) END) AS party FROM h GROUP BY ALL),
 w AS (SELECT *, row_number() OVER (PARTITION BY election_year, district ORDER BY votes DESC, candidate) AS rk FROM c)
 SELECT g.*,
        CASE WHEN total_votes = 0 THEN 0 ELSE (200 * rep_votes + total_votes) // (2 * total_votes) END AS rep_perc,
