@@ -174,8 +174,8 @@ WITH l AS (SELECT 'vtd_shapes' AS layer, fid, geometry FROM vtd_shapes
            UNION ALL SELECT 'district_plans', fid, geometry FROM district_plans
            UNION ALL SELECT 'county_shapes', fid, geometry FROM county_shapes)
 SELECT layer, fid, CAST(len(geometry) AS INTEGER) AS parts,
-       CAST(list_sum(list_transform(geometry, p -> len(p))) AS INTEGER) AS rings,
-       CAST(list_sum(list_transform(geometry, p -> greatest(len(p) - 1, 0))) AS INTEGER) AS holes,
+       CAST(list_sum(list_transform(geometry, lambda p: len(p))) AS INTEGER) AS rings,
+       CAST(list_sum(list_transform(geometry, lambda p: greatest(len(p) - 1, 0))) AS INTEGER) AS holes,
        CAST(len(flatten(flatten(geometry))) AS BIGINT) AS vertices
 FROM l
 """
@@ -186,8 +186,8 @@ WITH l AS (SELECT 'vtd_shapes' AS layer, '' AS grp, geometry FROM vtd_shapes
            UNION ALL SELECT 'district_plans', plan, geometry FROM district_plans
            UNION ALL SELECT 'county_shapes', '', geometry FROM county_shapes),
 v AS (SELECT layer, grp, flatten(flatten(geometry)) AS pts FROM l)
-SELECT layer, grp, min(list_min(list_transform(pts, p -> p.x))) AS xmin, min(list_min(list_transform(pts, p -> p.y))) AS ymin,
-       max(list_max(list_transform(pts, p -> p.x))) AS xmax, max(list_max(list_transform(pts, p -> p.y))) AS ymax,
+SELECT layer, grp, min(list_min(list_transform(pts, lambda p: p.x))) AS xmin, min(list_min(list_transform(pts, lambda p: p.y))) AS ymin,
+       max(list_max(list_transform(pts, lambda p: p.x))) AS xmax, max(list_max(list_transform(pts, lambda p: p.y))) AS ymax,
        count(*) AS features, CAST(coalesce(sum(len(pts)), 0) AS BIGINT) AS vertices
 FROM v GROUP BY layer, grp
 """
