@@ -21,6 +21,7 @@ from ..operators.topology import (
     simplify_arcs,
     vertex_importance,
 )
+from ..session import cut_lineage
 from ..sources.tables import read_table
 from ..sources.topojson import topojson_lines
 from .layers import county_name_match
@@ -46,15 +47,19 @@ def layer_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def topology_build(spark: SparkSession, root: str) -> DataFrame:
     """Shared arcs of every layer shard, with how many ring references use each arc."""
-    arcs, ring_arcs = build_topology(layer_shards(spark, root))
+    arcs, ring_arcs = build_topology(cut_lineage(layer_shards(spark, root)))
     uses = ring_arcs.groupBy("shard", "arc_id").agg(F.count("*").alias("uses"))
     return arcs.join(uses, ["shard", "arc_id"]).select("shard", "arc_id", F.size("points").alias("n_points"),
                                                        "uses", "points")
 
 
 def _ranked(layer: DataFrame, spherical: bool = False):
+    """Topology and vertex ranks of a layer.  Each stage is written to the checkpoint folder: the
+    topology reads its input several times, and cutting lineage keeps every later plan small."""
+    layer = cut_lineage(layer.select("shard", "fid", "geometry"))
     arcs, ring_arcs = build_topology(layer)
-    return vertex_importance(arcs, spherical=spherical), ring_arcs
+    arcs, ring_arcs = cut_lineage(arcs), cut_lineage(ring_arcs)
+    return cut_lineage(vertex_importance(arcs, spherical=spherical)), ring_arcs
 
 
 def vertex_importance_table(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +79,7 @@ def simplified_layer(layer: DataFrame, retain: float, spherical: bool = False, b
     by = by or ["shard"]
     ranked, ring_arcs = _ranked(layer, spherical)
     thr = retain_threshold(ranked, retain, by)
-    return simplify_arcs(ranked, thr, by), ring_arcs, ranked
+    return cut_lineage(simplify_arcs(ranked, thr, by)), ring_arcs, ranked
 
 
 def layer_simplify(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +189,7 @@ def election_maps(spark: SparkSession, root: str, office: str = "U.S. Rep 27") -
     """Per election year: the contest's precinct results on their polygons, simplified to 2%, in WGS84."""
     r = precinct_results(spark, root, office)
     v = read_table(spark, root, "vtd_shapes").select("fid", "cntyvtd", "geometry")
-    j = v.join(r, "cntyvtd").withColumn("shard", F.concat(F.lit("results_"), F.col("election_year")))
+    j = cut_lineage(v.join(r, "cntyvtd").withColumn("shard", F.concat(F.lit("results_"), F.col("election_year"))))
     arcs, ring_arcs, _ = simplified_layer(j.select("shard", "fid", "geometry"), 0.02)
     props = j.select("shard", "fid", F.struct("cntyvtd", F.col("total_votes").alias("all_votes"), "rep_votes",
                                               "dem_votes", "rep_perc", "dem_perc").alias("properties"))
@@ -196,8 +201,8 @@ def tract_maps(spark: SparkSession, root: str, plan: str = "CP2006D", district:
     out = []
     vintages = [r[0] for r in read_table(spark, root, "tract_shapes").select("vintage").distinct().collect()]
     for vintage in sorted(v for v in vintages if v is not None):
-        t = tract_share_features(spark, root, plan, district, vintage).withColumn(
-            "shard", F.lit(f"tracts_{vintage}"))
+        t = cut_lineage(tract_share_features(spark, root, plan, district, vintage).withColumn(
+            "shard", F.lit(f"tracts_{vintage}")))
         arcs, ring_arcs, _ = simplified_layer(t.select("shard", "fid", "geometry"), 0.02, spherical=True)
         props = t.select("shard", "fid", F.struct("geo_label", "hisp_perc").alias("properties"))
         out.append(topojson_lines(arcs, ring_arcs, props, "tracts"))
