@@ -210,3 +210,49 @@ def tract_maps(spark: SparkSession, root: str, plan: str = "CP2006D", district:
     for o in out[1:]:
         res = res.unionByName(o)
     return res
+
+
+def _checkpoint_folder(spark: SparkSession, name: str) -> str:
+    import os
+    import uuid
+
+    from ..session import ensure_checkpoint_dir
+
+    return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def shapefile_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One shapefile set per plan and one for the county layer, with ten-character column names.
+
+    Returns the manifest (shard, path, features, bytes); files go to ``out``
+    or to a new folder under the session's checkpoint folder.
+    """
+    from ..sources.shapefile import export_shapefiles
+
+    out = out or _checkpoint_folder(spark, "shapefiles")
+    plans = read_table(spark, root, "district_plans").withColumn("shard", F.col("plan")).drop("crs")
+    counties = read_table(spark, root, "county_shapes").withColumn("shard", F.lit("counties")).drop("crs")
+    return (export_shapefiles(plans, out, crs="EPSG:3081")
+            .unionByName(export_shapefiles(counties, out, crs="EPSG:3081")))
+
+
+def publish_boundary_maps(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Writes the boundary maps in both formats: TopoJSON under ``out/topojson`` and, rebuilt from the
+    same simplified arcs, shapefile sets under ``out/shapefiles``.  Returns the shapefile manifest."""
+    import os
+
+    from ..sources.shapefile import export_shapefiles
+    from ..sources.topojson import write_topojson
+
+    write_topojson(boundary_maps(spark, root), os.path.join(out, "topojson"))
+    plans = read_table(spark, root, "district_plans")
+    counties = read_table(spark, root, "county_shapes")
+    manifests = []
+    for df, shard in ((plans, F.col("plan")), (counties, F.lit("counties"))):
+        feats = df.select(shard.alias("shard"), "fid", "geometry")
+        arcs, ring_arcs, _ = simplified_layer(feats, 0.05)
+        polys = assemble_polygons(_to_degrees(arcs), ring_arcs, feats)
+        attrs = df.withColumn("shard", shard).drop("geometry", "crs")
+        manifests.append(export_shapefiles(attrs.join(polys, ["shard", "fid"]), os.path.join(out, "shapefiles"),
+                                           crs="EPSG:4326"))
+    return manifests[0].unionByName(manifests[1])
