@@ -21,6 +21,7 @@ from ..operators.topology import (
     simplify_arcs,
     vertex_importance,
 )
+from ..operators.repair import repair_crossings
 from ..session import cut_lineage
 from ..sources.tables import read_table
 from ..sources.topojson import topojson_lines
@@ -74,14 +75,45 @@ def vertex_importance_table(spark: SparkSession, root: str) -> DataFrame:
                     F.col("z.importance").alias("importance"))
 
 
-def simplified_layer(layer: DataFrame, retain: float, spherical: bool = False, by: list[str] | None = None):
-    """(arcs, ring_arcs, ranked) after keeping ``retain`` of removable vertices per ``by`` group (default shard)."""
+def simplified_layer(layer: DataFrame, retain: float, spherical: bool = False, by: list[str] | None = None,
+                     repair: bool = False):
+    """(arcs, ring_arcs, ranked) after keeping ``retain`` of removable vertices per ``by`` group (default shard).
+
+    With ``repair``, removed vertices are restored where the simplified borders would cross.
+    """
     by = by or ["shard"]
     ranked, ring_arcs = _ranked(layer, spherical)
     thr = retain_threshold(ranked, retain, by)
+    if repair:
+        arcs, _ = repair_crossings(ranked, thr, by)
+        return arcs.select("shard", "arc_id", "points"), ring_arcs, ranked
     return cut_lineage(simplify_arcs(ranked, thr, by)), ring_arcs, ranked
 
 
+def crossing_repair(spark: SparkSession, root: str, max_passes: int = 10) -> DataFrame:
+    """Simplified arcs of every layer shard with removed vertices restored where borders would cross.
+
+    One row per arc: vertex counts of the plain simplification and after the
+    repair, how many vertices were restored, the passes the layer needed, and
+    the repaired points.
+    """
+    layer = layer_shards(spark, root)
+    out = []
+    for name, retain in RETAIN.items():
+        ranked, _ = _ranked(layer.where(F.col("layer") == name), name == "tract_shapes")
+        thr = retain_threshold(ranked, retain, ["shard"])
+        plain = simplify_arcs(ranked, thr, ["shard"]).select("shard", "arc_id", F.size("points").alias("points_simplified"))
+        arcs, passes = repair_crossings(ranked, thr, ["shard"], max_passes)
+        n_passes = passes.agg(F.max("pass").alias("passes"))
+        out.append(arcs.join(plain, ["shard", "arc_id"]).crossJoin(F.broadcast(n_passes)).select(
+            F.lit(name).alias("layer"), "shard", "arc_id", "points_simplified",
+            F.size("points").alias("points_repaired"), "restored", "passes", "points"))
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    return res
+
+
 def layer_simplify(spark: SparkSession, root: str) -> DataFrame:
     """Simplified arcs of every layer shard with the vertex counts before and after."""
     layer = layer_shards(spark, root)
