@@ -87,6 +87,27 @@ def lcc_inverse_sql(x: str, y: str) -> tuple[str, str]:
     return lon, lat
 
 
+def lcc_inverse_points(points: str) -> str:
+    """SQL mapping an array of EPSG:3081 (x, y) structs to (x=lon, y=lat) degrees.
+
+    The same formulas as ``lcc_inverse_sql``, staged as chained ``transform``
+    calls so each intermediate term is computed once per vertex.
+    """
+    c = LCC
+    e2 = c["e2"]
+    k2 = e2 / 2 + 5 * e2**2 / 24 + e2**3 / 12 + 13 * e2**4 / 360
+    k4 = 7 * e2**2 / 48 + 29 * e2**3 / 240 + 811 * e2**4 / 11520
+    k6 = 7 * e2**3 / 120 + 81 * e2**4 / 1120
+    k8 = 4279 * e2**4 / 161280
+    d = (f"transform({points}, v -> named_struct('dx', (v.x - {LCC_FALSE_EASTING!r}), "
+         f"'dy', ({c['rho0']!r} - (v.y - {LCC_FALSE_NORTHING!r}))))")
+    tc = (f"transform({d}, w -> named_struct('theta', atan2(w.dx, w.dy), 'chi', (pi() / 2 - 2 * atan("
+          f"power(sqrt(w.dx * w.dx + w.dy * w.dy) / {c['aF']!r}, {1 / c['n']!r})))))")
+    return (f"transform({tc}, w -> named_struct('x', degrees(w.theta / {c['n']!r} + {c['lon0']!r}), "
+            f"'y', degrees((w.chi + {k2!r} * sin(2 * w.chi) + {k4!r} * sin(4 * w.chi) + {k6!r} * sin(6 * w.chi) "
+            f"+ {k8!r} * sin(8 * w.chi)))))")
+
+
 def map_vertices(geom: str, fx, fy) -> Column:
     """Applies a vertex function to every vertex of a nested geometry column."""
     x, y = fx("v.x", "v.y"), fy("v.x", "v.y")
@@ -95,7 +116,7 @@ def map_vertices(geom: str, fx, fy) -> Column:
 
 def to_lonlat(geom: str = "geometry") -> Column:
     """EPSG:3081 geometry converted to longitude and latitude."""
-    return map_vertices(geom, lambda x, y: lcc_inverse_sql(x, y)[0], lambda x, y: lcc_inverse_sql(x, y)[1])
+    return F.expr(f"transform({geom}, p -> transform(p, r -> {lcc_inverse_points('r')}))")
 
 
 def to_lcc(geom: str = "geometry") -> Column:
@@ -106,42 +127,39 @@ def to_lcc(geom: str = "geometry") -> Column:
 # --------------------------------------------------------------------------- measures
 
 
-def _ring_fold(r: str, x0: str, y0: str) -> str:
-    """One pass over a ring: twice its signed area, and six times its first moments, about (x0, y0)."""
-    u1, v1 = f"({r}[i].x - {x0})", f"({r}[i].y - {y0})"
-    u2, v2 = f"({r}[i + 1].x - {x0})", f"({r}[i + 1].y - {y0})"
-    c = f"({u1} * {v2} - {u2} * {v1})"
-    return (f"CASE WHEN size({r}) < 2 THEN named_struct('a', 0D, 'mx', 0D, 'my', 0D, 'len', 0D) ELSE "
-            f"aggregate(sequence(0, size({r}) - 2), named_struct('a', 0D, 'mx', 0D, 'my', 0D, 'len', 0D), "
-            f"(acc, i) -> named_struct('a', acc.a + {c}, 'mx', acc.mx + ({u1} + {u2}) * {c}, "
-            f"'my', acc.my + ({v1} + {v2}) * {c}, "
-            f"'len', acc.len + sqrt(({u2} - {u1}) * ({u2} - {u1}) + ({v2} - {v1}) * ({v2} - {v1})))) END")
-
-
 def feature_measures(geom: str = "geometry") -> Column:
-    """Struct of planar area, perimeter and area-weighted centroid (cx, cy) of a geometry column."""
+    """Struct of planar area, perimeter and area-weighted centroid (cx, cy) of a geometry column.
+
+    Sums run about the geometry's first vertex for precision.  That origin and
+    the fold are each bound once through a one-element ``transform``, so the
+    row's vertices are walked once whichever fields a query reads.
+    """
     first = f"try_element_at(try_element_at(try_element_at({geom}, 1), 1), 1)"
-    x0 = f"coalesce({first}.x, 0D)"
-    y0 = f"coalesce({first}.y, 0D)"
-    ring = _ring_fold("r", x0, y0)
+    origin = f"named_struct('x0', coalesce({first}.x, 0D), 'y0', coalesce({first}.y, 0D))"
+    zero = "named_struct('a', 0D, 'mx', 0D, 'my', 0D, 'len', 0D)"
+    # Twice the signed area, six times the first moments and the length of one ring translated by o.
+    edges = ("zip_with(slice(t, 1, size(t) - 1), slice(t, 2, size(t) - 1), (a, b) -> named_struct("
+             "'c', a.x * b.y - b.x * a.y, 'sx', a.x + b.x, 'sy', a.y + b.y, "
+             "'l', sqrt((b.x - a.x) * (b.x - a.x) + (b.y - a.y) * (b.y - a.y))))")
+    ring_sum = (f"aggregate({edges}, {zero}, (acc, e) -> named_struct('a', acc.a + e.c, "
+                "'mx', acc.mx + e.sx * e.c, 'my', acc.my + e.sy * e.c, 'len', acc.len + e.l))")
+    ring = (f"CASE WHEN size(r) < 2 THEN {zero} ELSE element_at(transform(array(transform(r, "
+            f"v -> named_struct('x', v.x - o.x0, 'y', v.y - o.y0))), t -> {ring_sum}), 1) END")
     per_ring = f"transform(p, (r, j) -> named_struct('s', CASE WHEN j = 0 THEN 1D ELSE -1D END, 'f', {ring}))"
     fold = (f"aggregate(flatten(transform({geom}, p -> {per_ring})), "
             f"named_struct('area', 0D, 'mx', 0D, 'my', 0D, 'len', 0D), "
             f"(acc, q) -> named_struct('area', acc.area + q.s * abs(q.f.a) / 2, "
             f"'mx', acc.mx + q.s * signum(q.f.a) * q.f.mx / 6, 'my', acc.my + q.s * signum(q.f.a) * q.f.my / 6, "
             f"'len', acc.len + q.f.len))")
-    s = F.expr(f"CASE WHEN {geom} IS NULL OR size(flatten(flatten({geom}))) = 0 THEN NULL ELSE {fold} END")
-    x0c = F.expr(f"CASE WHEN {geom} IS NULL OR size(flatten(flatten({geom}))) = 0 THEN NULL ELSE {x0} END")
-    y0c = F.expr(f"CASE WHEN {geom} IS NULL OR size(flatten(flatten({geom}))) = 0 THEN NULL ELSE {y0} END")
-    area = s["area"]
-    cx = F.when(area != 0, x0c + s["mx"] / area)
-    cy = F.when(area != 0, y0c + s["my"] / area)
-    empty = F.expr(f"{geom} IS NOT NULL AND size(flatten(flatten({geom}))) = 0")
-    return F.struct(
-        F.when(empty, F.lit(0.0)).otherwise(area).alias("area"),
-        F.when(empty, F.lit(0.0)).otherwise(s["len"]).alias("perimeter"),
-        cx.alias("cx"), cy.alias("cy"),
-    )
+    result = (f"element_at(transform(array({fold}), s -> named_struct('area', s.area, 'perimeter', s.len, "
+              "'cx', CASE WHEN s.area != 0 THEN o.x0 + s.mx / s.area END, "
+              "'cy', CASE WHEN s.area != 0 THEN o.y0 + s.my / s.area END)), 1)")
+    measured = f"element_at(transform(array({origin}), o -> {result}), 1)"
+    none = "CAST(NULL AS DOUBLE)"
+    return F.expr(
+        f"CASE WHEN {geom} IS NULL THEN named_struct('area', {none}, 'perimeter', {none}, 'cx', {none}, 'cy', {none}) "
+        f"WHEN size(flatten(flatten({geom}))) = 0 THEN named_struct('area', 0D, 'perimeter', 0D, 'cx', {none}, "
+        f"'cy', {none}) ELSE {measured} END")
 
 
 def vertex_counts(geom: str = "geometry") -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geometry import lcc_inverse_sql
+from ..functions.geometry import lcc_inverse_points
 from ..operators.topology import (
     assemble_polygons,
     build_topology,
@@ -159,8 +159,7 @@ def arc_quantize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _to_degrees(arcs: DataFrame) -> DataFrame:
-    lon, lat = lcc_inverse_sql("p.x", "p.y")
-    return arcs.withColumn("points", F.expr(f"transform(points, p -> named_struct('x', {lon}, 'y', {lat}))"))
+    return arcs.withColumn("points", F.expr(lcc_inverse_points("points")))
 
 
 def _props(df: DataFrame, cols: list[str]) -> DataFrame:

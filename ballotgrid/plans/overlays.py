@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import feature_measures, lcc_forward_sql, to_lcc, to_lonlat
 from ..functions.numeric import district_number, ratio, whole_percent
 from ..operators.returns import tally
-from ..operators.spatial import containing_polygons, intersecting_pairs
+from ..operators.spatial import containing_polygons, intersecting_pairs, reused
 from ..sources.census import ADULT_CELLS, age_rows, cell_sum
 from ..sources.tables import read_table
 from .census import tract_hispanic_share
@@ -34,8 +34,9 @@ def tract_district_pairs(spark: SparkSession, root: str) -> DataFrame:
 
     d = districts(spark, root, degrees=True)
     t = tracts(spark, root).select("tract_fid", "vintage", "geoid", "geometry")
-    pairs = intersecting_pairs(t.select("tract_fid", "geometry"), d.select("district_fid", "geometry"),
-                               ["tract_fid"], ["district_fid"])
+    # The pairs feed both the area step and the final join, so they are computed once.
+    pairs = reused(intersecting_pairs(t.select("tract_fid", "geometry"), d.select("district_fid", "geometry"),
+                                      ["tract_fid"], ["district_fid"]))
     areas = overlap_areas(t.select("tract_fid", "geometry"), d.select("district_fid", "geometry"),
                           ["tract_fid"], ["district_fid"], pairs)
     out = pairs.join(areas, ["tract_fid", "district_fid"], "left")
