@@ -30,6 +30,7 @@ from .spatial import (
     mean_box_size,
     mean_segment_size,
     oriented_segments,
+    part_points,
     points_in_polygons,
     rename_ids,
     reused,
@@ -112,6 +113,36 @@ def overlap_areas(a: DataFrame, b: DataFrame, a_ids: Sequence[str], b_ids: Seque
     ``a`` and ``b`` hold ids and geometry in the same planar units; ``pairs``
     (ids of both sides) limits the work, defaulting to all box-overlapping pairs.
     """
+    return _overlaps(a, b, a_ids, b_ids, pairs)[0]
+
+
+def intersecting_overlaps(a: DataFrame, b: DataFrame, a_ids: Sequence[str], b_ids: Sequence[str]) -> DataFrame:
+    """Pairs whose polygons share at least one point, with the area they share as ``overlap``.
+
+    The same pairs as ``spatial.intersecting_pairs``, found from the area
+    computation's own work: a pair meets when an edge hit was found for it or
+    its overlap is positive; only box-overlapping pairs with neither get the
+    point-in-polygon test (a part inside the other that encloses no area).
+    One segment join serves both answers.
+    """
+    out, hits, sa, sb, seg = _overlaps(a, b, a_ids, b_ids, None)
+    ids = [*a_ids, *b_ids]
+    met = hits.select(*ids).distinct().withColumn("_met", F.lit(True))
+    flagged = reused(out.join(met, ids, "left"))
+    sure = flagged.where(F.col("_met").isNotNull() | (F.col("overlap") > 0)).select(*ids, "overlap")
+    rest = reused(flagged.where(F.col("_met").isNull() & (F.col("overlap") <= 0)).select(*ids))
+    pa = part_points(a, list(a_ids)).join(rest, list(a_ids))
+    a_in_b = points_in_polygons(pa, sb.select(*b_ids, *SEG_COLS), [*a_ids, "part"], list(b_ids), 2 * seg)
+    pb = part_points(b, list(b_ids)).join(rest, list(b_ids))
+    b_in_a = points_in_polygons(pb, sa.select(*a_ids, *SEG_COLS), [*b_ids, "part"], list(a_ids), 2 * seg)
+    contained = (a_in_b.where("inside").select(*ids).unionByName(b_in_a.where("inside").select(*ids)).distinct()
+                 .withColumn("overlap", F.lit(0.0)))
+    return sure.unionByName(contained)
+
+
+def _overlaps(a: DataFrame, b: DataFrame, a_ids: Sequence[str], b_ids: Sequence[str],
+              pairs: DataFrame | None):
+    """(areas per pair, meeting edge pairs, both sides' oriented edges, mean edge size)."""
     from .spatial import box_pairs
 
     ab = reused(boxes(a, list(a_ids)))
@@ -160,4 +191,5 @@ def overlap_areas(a: DataFrame, b: DataFrame, a_ids: Sequence[str], b_ids: Seque
     ux1, uy1 = F.col("qx1") - F.col("refx"), F.col("qy1") - F.col("refy")
     g = pieces.groupBy(*a_ids, *b_ids).agg((F.sum(ux0 * uy1 - ux1 * uy0) / 2).alias("_area"))
     out = pairs.drop("refx", "refy").join(g, [*a_ids, *b_ids], "left")
-    return out.select(*a_ids, *b_ids, F.greatest(F.coalesce("_area", F.lit(0.0)), F.lit(0.0)).alias("overlap"))
+    out = out.select(*a_ids, *b_ids, F.greatest(F.coalesce("_area", F.lit(0.0)), F.lit(0.0)).alias("overlap"))
+    return out, hits, sa, sb, seg

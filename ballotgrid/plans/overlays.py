@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import feature_measures, lcc_forward_sql, to_lcc, to_lonlat
 from ..functions.numeric import district_number, ratio, whole_percent
 from ..operators.returns import tally
-from ..operators.spatial import containing_polygons, intersecting_pairs, reused
+from ..operators.spatial import containing_polygons, intersecting_pairs
 from ..sources.census import ADULT_CELLS, age_rows, cell_sum
 from ..sources.tables import read_table
 from .census import tract_hispanic_share
@@ -30,18 +30,14 @@ def tracts(spark: SparkSession, root: str, metres: bool = False) -> DataFrame:
 
 def tract_district_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every intersecting (district feature, tract feature) pair over all plans and tract vintages."""
-    from ..operators.overlay import overlap_areas
+    from ..operators.overlay import intersecting_overlaps
 
     d = districts(spark, root, degrees=True)
     t = tracts(spark, root).select("tract_fid", "vintage", "geoid", "geometry")
-    # The pairs feed both the area step and the final join, so they are computed once.
-    pairs = reused(intersecting_pairs(t.select("tract_fid", "geometry"), d.select("district_fid", "geometry"),
-                                      ["tract_fid"], ["district_fid"]))
-    areas = overlap_areas(t.select("tract_fid", "geometry"), d.select("district_fid", "geometry"),
-                          ["tract_fid"], ["district_fid"], pairs)
-    out = pairs.join(areas, ["tract_fid", "district_fid"], "left")
+    out = intersecting_overlaps(t.select("tract_fid", "geometry"), d.select("district_fid", "geometry"),
+                                ["tract_fid"], ["district_fid"])
     out = out.join(d.drop("geometry"), "district_fid").join(t.drop("geometry"), "tract_fid")
-    touch = ~F.coalesce(F.col("overlap") > 0, F.lit(False))
+    touch = ~(F.col("overlap") > 0)
     return out.select("plan", "district_fid", "district", "tract_fid", "vintage", "geoid", touch.alias("touch_only"))
 
 

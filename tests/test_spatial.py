@@ -132,3 +132,20 @@ def test_area_of_real_layer_matches_numpy(spark, sf001):
 
 def test_polsby_popper_of_square():
     assert 4 * math.pi * 100 / 40 ** 2 == pytest.approx(0.785398, rel=1e-5)
+
+
+def test_intersecting_overlaps_match_pairs_and_areas(shapes, spark):
+    from ballotgrid.operators.overlay import intersecting_overlaps
+
+    a, b = shapes
+    # A zero-area part inside b=13 with no edge contact: it still shares points with it.
+    sliver = spark.createDataFrame([(6, [[[{"x": 4.0, "y": 4.0}, {"x": 5.0, "y": 5.0}, {"x": 4.0, "y": 4.0}]]])],
+                                   SCHEMA).withColumnRenamed("id", "a")
+    a = a.unionByName(sliver)
+    got = {(r.a, r.b): r.overlap for r in intersecting_overlaps(a, b, ["a"], ["b"]).collect()}
+    want = {(r.a, r.b) for r in intersecting_pairs(a, b, ["a"], ["b"]).collect()}
+    assert set(got) == want
+    assert (6, 13) in want and got[(6, 13)] == 0
+    areas = {(r.a, r.b): r.overlap for r in overlap_areas(a, b, ["a"], ["b"]).collect()}
+    for k, v in got.items():
+        assert v == pytest.approx(areas[k], abs=1e-9), k
