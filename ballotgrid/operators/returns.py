@@ -30,19 +30,23 @@ def filter_contest(returns: DataFrame, offices: str | Iterable[str]) -> DataFram
     return returns.where(F.trim("office").isin([n.strip() for n in names]))
 
 
-def current_reports(returns: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+def current_reports(returns: DataFrame) -> DataFrame:
     """Distinct rows at the latest ``report_ts`` of each result, office trimmed.
 
-    The input is hash-partitioned once on ``cluster_by`` (default: year and
-    precinct).  Because that is a prefix of the result key, the window, the
-    de-duplication and any later aggregation on the same prefix reuse the
-    partitioning and add no further shuffle.  Precinct-level keys keep every
-    partition small even when one county holds a large share of the rows.
+    The latest time per result is a partial (map-side) aggregate joined back
+    on the result key with null-safe equality; Spark broadcasts it when it is
+    small and otherwise lets AQE split a skewed side.  De-duplication hashes
+    on every column.  No step sends all rows of one precinct or result to a
+    single task, so a key that holds a large share of the rows still spreads
+    over many tasks.
     """
-    cluster_by = cluster_by or ["election_year", "cntyvtd"]
-    rows = trim_office(returns).repartition(*cluster_by)
-    latest = F.max("report_ts").over(Window.partitionBy(*RESULT_KEY))
-    current = rows.withColumn("_latest", latest).where(F.col("report_ts") == F.col("_latest")).drop("_latest")
+    rows = trim_office(returns)
+    latest = rows.groupBy(*RESULT_KEY).agg(F.max("report_ts").alias("_latest")).where(F.col("_latest").isNotNull())
+    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in RESULT_KEY], "_latest")
+    on = F.col("report_ts") == F.col("_latest")
+    for k in RESULT_KEY:
+        on = on & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    current = rows.join(latest, on, "inner").drop(*[f"_k_{k}" for k in RESULT_KEY], "_latest")
     return current.dropDuplicates()
 
 

@@ -10,12 +10,12 @@ collapses those rows to one per result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from ..sources.tables import SCHEMAS
-from .returns import RESULT_KEY, trim_office
+from .returns import RESULT_KEY, current_reports
 
 CURRENT_COLUMNS = ["election_year", "cntyvtd", "office", "candidate", "fips", "vtd", "party", "incumbent", "votes",
                    "report_ts"]
@@ -23,9 +23,7 @@ CURRENT_COLUMNS = ["election_year", "cntyvtd", "office", "candidate", "fips", "v
 
 def latest_rows(rows: DataFrame) -> DataFrame:
     """Distinct rows at each result's latest report time (office trimmed)."""
-    rows = trim_office(rows).repartition("election_year", "cntyvtd")
-    latest = F.max("report_ts").over(Window.partitionBy(*RESULT_KEY))
-    return rows.withColumn("_l", latest).where(F.col("report_ts") == F.col("_l")).drop("_l").dropDuplicates()
+    return current_reports(rows)
 
 
 def collapse_current(latest: DataFrame) -> DataFrame:

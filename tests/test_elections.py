@@ -101,10 +101,18 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     assert_same(a, b)
 
 
-def test_precinct_results_plan_has_no_python_and_one_exchange(spark, odd):
+def test_precinct_results_plan_shuffles_only_partial_aggregates(spark, odd):
+    """No Python and no window; every hash exchange carries map-side partial aggregates, so no task
+    receives all raw rows of one precinct or result."""
+    import re
+
     plan = E.precinct_results(spark, odd)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Python" not in plan and "ArrowEval" not in plan and "Window" not in plan
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        assert re.search(r"HashAggregate\(keys=.*functions=\[(partial_|\])", lines[i + 1]), lines[i + 1]
 
 
 def test_contest_filter_reaches_the_scan(spark, odd):
