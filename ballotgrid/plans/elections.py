@@ -264,18 +264,18 @@ def incumbent_share(spark: SparkSession, root: str) -> DataFrame:
 
 def correction_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per year and county code: results, corrected results, net vote change and delay of corrections."""
-    # One shuffle on (year, precinct): de-duplication, both windows and the per-result
-    # aggregate all reuse it; only the small per-result rows move again, by county.
-    rows = returns_of(spark, root).withColumn("office", F.trim("office")).repartition(
-        "election_year", "cntyvtd").dropDuplicates()
+    # Every step aggregates before its shuffle: identical rows collapse, then votes are summed per
+    # result and report time, then first and last times are picked per result.  A precinct or result
+    # holding a large share of the rows never reaches one task whole.
+    rows = returns_of(spark, root).withColumn("office", F.trim("office")).dropDuplicates()
     key = ["election_year", "fips", "cntyvtd", "office", "candidate"]
     v = F.coalesce("votes", F.lit(0))
-    spans = rows.withColumn("_first", F.min("report_ts").over(Window.partitionBy(*key))).withColumn(
-        "_last", F.max("report_ts").over(Window.partitionBy(*key)))
-    per = spans.groupBy(*key).agg(
-        F.countDistinct("report_ts").alias("_times"),
-        F.sum(F.when(F.col("report_ts") == F.col("_first"), v).otherwise(0)).alias("_first_votes"),
-        F.sum(F.when(F.col("report_ts") == F.col("_last"), v).otherwise(0)).alias("_last_votes"),
+    by_time = rows.groupBy(*key, "report_ts").agg(F.sum(v).alias("_v"))
+    # min_by and max_by skip null report times, as the first and last report do.
+    per = by_time.groupBy(*key).agg(
+        F.count("report_ts").alias("_times"),
+        F.coalesce(F.min_by("_v", "report_ts"), F.lit(0)).alias("_first_votes"),
+        F.coalesce(F.max_by("_v", "report_ts"), F.lit(0)).alias("_last_votes"),
         F.min("report_ts").alias("_first_ts"),
         F.max("report_ts").alias("_last_ts"),
     )
