@@ -91,6 +91,37 @@ def test_current_reports_keep_latest_and_count_copies_once(spark):
     assert got["1000003"]["winner"] == "TIE"
 
 
+def test_current_reports_match_brute_force_with_null_keys(spark):
+    """Null keys group together, null report times never count as latest, copies count once."""
+    T2 = dt.datetime(2020, 11, 12, 9, 0)
+    rows = [
+        (2020, T0, "A", "001", "1", None, "U.S. Rep 27", "Ann", "R", "N", 4),
+        (2020, T1, "A", "001", "1", None, "U.S. Rep 27", "Ann", "R", "N", 6),
+        (2020, T1, "A", "001", "1", None, "U.S. Rep 27", "Ann", "R", "N", 6),
+        (2020, T1, "A", "001", "2", "1000002", "U.S. Rep 27", None, None, "N", 3),
+        (2020, T2, "A", "001", "2", "1000002", "U.S. Rep 27", None, "D", "N", 5),
+        (2020, None, "A", "001", "3", "1000003", "U.S. Rep 27", "Bob", "D", "N", 9),
+        (2020, T0, "A", "001", "3", "1000003", "U.S. Rep 27", "Bob", "D", "N", 2),
+        (2020, None, "A", "001", "4", "1000004", "U.S. Rep 27", "Cy", "R", "N", 7),
+        (None, T0, "A", "001", "5", "1000005", "U.S. Rep 27", "Dee", "R", "N", None),
+        (None, T0, "A", "001", "5", "1000005", "U.S. Rep 27", "Dee", "R", "Y", None),
+    ]
+    def order(t):
+        return tuple((x is None, str(x)) for x in t)
+
+    got = sorted((tuple(r) for r in current_reports(_rows(spark, rows)).collect()), key=order)
+
+    key = [0, 5, 6, 7]
+    latest = {}
+    for r in rows:
+        k = tuple(r[i] for i in key)
+        if r[1] is not None and (k not in latest or r[1] > latest[k]):
+            latest[k] = r[1]
+    want = sorted({r for r in rows if r[1] is not None and latest.get(tuple(r[i] for i in key)) == r[1]}, key=order)
+    assert got == want
+    assert len(want) == 5
+
+
 def test_results_do_not_depend_on_partitioning(spark, odd):
     a = E.precinct_results(spark, odd).toPandas()
     spark.conf.set("spark.sql.shuffle.partitions", "3")
