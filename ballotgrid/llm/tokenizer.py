@@ -14,6 +14,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -113,24 +114,25 @@ class WordTokenizer:
         self.end = model["end_of_word_suffix"]
         self.automaton = MergeAutomaton(model["vocab"], (m if isinstance(m, list) else m.split(" ") for m in model["merges"]))
         added = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.special = {k: (str(v), k) for k, v in added.items()}
+        self.special = {k: [v] for k, v in added.items()}
         self.labels = {i: t for t, i in [*model["vocab"].items(), *added.items()]}
         split = next(p["pattern"]["Regex"] for p in settings["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.cut = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.bytes = byte_symbols()
-        self.known: dict[str, tuple[str, str, int]] = {}
+        self.known: dict[str, list[int]] = {}
 
     def encode_word(self, word: str) -> list[int]:
         symbols = [self.bytes[b] for b in word.encode()]
         symbols[-1] += self.end
         return self.automaton.encode(symbols)
 
-    def _pieces(self, text: str) -> Iterator[tuple[str, str, int]]:
-        """For each word or special token: its ids and its labels, each joined by spaces, and their number."""
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a whole text; strings of special tokens become these tokens."""
+        ids: list[int] = []
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.special:
-                yield *self.special[part], 1
+                ids += self.special[part]
                 continue
             if not part.isascii():
                 # A capital sigma at a word's end is lowered like any other.
@@ -140,19 +142,21 @@ class WordTokenizer:
                     if len(self.known) >= CACHE:
                         self.known.clear()
                         self.automaton.open.clear()
-                    ids = self.encode_word(word)
-                    piece = self.known[word] = " ".join(map(str, ids)), " ".join(map(self.labels.get, ids)), len(ids)
-                yield piece
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text; strings of special tokens become these tokens."""
-        return [int(i) for ids, _, _ in self._pieces(text) for i in ids.split()]
+                    piece = self.known[word] = self.encode_word(word)
+                ids += piece
+        return ids
 
     def decode(self, ids: Iterable[int]) -> str:
         """The labels of the ids, joined by spaces; ids outside the vocabulary are left out."""
         return " ".join(self.labels[i] for i in ids if i in self.labels)
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(definition: str) -> WordTokenizer:
+    """The compiled tokenizer, kept by each Python worker from task to task."""
+    return WordTokenizer(definition)
+
+
 def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
     """(doc_id, ids) for every whole text, by a tokenizer given as its JSON text.
 
@@ -163,7 +167,7 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = tokenizer_of(shared.value)
         return ((doc_id, tokenizer.encode(text or "")) for doc_id, text in rows)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -176,7 +180,7 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("text", pa.string())])
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = tokenizer_of(shared.value)
         return ((doc_id, ids or [], tokenizer.decode(ids or [])) for doc_id, ids in rows)
 
     return encoded.select("doc_id", "ids").mapInArrow(per_row(run, schema), "doc_id long, ids array<int>, text string")
