@@ -16,15 +16,17 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .batches import per_row
+from .batches import row_slices
 
-#: Words that an encoder keeps encoded; the table is emptied when it is full.
+#: Words and arcs that an encoder remembers; a table that is full is emptied.
 CACHE = 1 << 18
 
 
@@ -44,7 +46,7 @@ class MergeAutomaton:
         self.closed: dict[tuple[int, int], int] = {}  # when the arc `right` was closed after `left`
         self.starts: dict[int, tuple[int, int]] = {}  # the token that a joined token starts like, and since when
         self.goes_on: dict[int, tuple[int, int]] = {}  # the token that a joined token goes on like, and since when
-        self.open: dict[tuple[int, int], bool] = {}  # arcs looked up so far
+        self.open: dict[int, bool] = {}  # arcs looked up lately
         for time, (left, right) in enumerate(merges):
             self.add_gadget(time, vocabulary[left], vocabulary[right], vocabulary[left + right])
 
@@ -55,8 +57,11 @@ class MergeAutomaton:
 
     def follows(self, before: int, token: int) -> bool:
         """Whether the state after ``before`` has an arc for ``token``."""
-        if (known := self.open.get((before, token))) is None:
-            known = self.open[before, token] = self._is_open(before, token)
+        arc = before << 32 | token
+        if (known := self.open.get(arc)) is None:
+            if len(self.open) >= CACHE:
+                self.open.clear()
+            known = self.open[arc] = self._is_open(before, token)
         return known
 
     def _is_open(self, before: int, token: int) -> bool:
@@ -77,78 +82,100 @@ class MergeAutomaton:
                 return True
             state, state_until = self.goes_on[state]
 
-    def encode(self, symbols: list[str]) -> list[int]:
-        """Labels of the one accepted path that spells the symbols.
+    def encode(self, word: str, suffix: str = "") -> list[int]:
+        """Labels of the one accepted path that spells the word, whose last symbol carries the suffix.
 
-        Every prefix has one accepted path too, so it is enough to keep the last
-        arc of each prefix and to find the arc that may follow it.
+        Every prefix has one accepted path too, so an arc ends the path if it may
+        follow the last arc of the prefix before it.
         """
-        word, bounds = "".join(symbols), [0]
-        for s in symbols:
-            bounds.append(bounds[-1] + len(s))
-        last: list[tuple[int, int]] = [(-1, 0)]  # for each prefix: its last arc, and where that begins
-        for end in range(1, len(bounds)):
-            for start in range(end - 1, -1, -1):
-                token = self.ids.get(word[bounds[start]:bounds[end]])
-                if token is not None and (start == 0 or last[start][0] >= 0 and self.follows(last[start][0], token)):
-                    last.append((token, start))
-                    break
-                if bounds[end] - bounds[start] > self.longest:
-                    last.append((-1, 0))
-                    break
-            else:
-                last.append((-1, 0))
-        path, at = [], len(symbols)
+        token_at, spelled, size = self.ids.get, word + suffix, len(word)
+        last: dict[int, tuple[int, int]] = {0: (-1, 0)}  # for a prefix: its last arc, and where that begins
+
+        def last_arc(end: int) -> int:
+            stop, found = end if end < size else len(spelled), (-1, 0)
+            for start in range(max(0, end - self.longest), end):
+                if (token := token_at(spelled[start:stop])) is not None:
+                    before = last[start][0] if start in last else last_arc(start)
+                    if not start or before >= 0 and self.follows(before, token):
+                        found = token, start
+                        break
+            last[end] = found
+            return found[0]
+
+        # Long words are done in steps, each of which goes back to the one before at most.
+        for end in [*range(100, size, 100), size] if size else ():
+            last_arc(end)
+        path, at = [], size
         while at:
-            token, at = last[at]
-            path.append(token)
+            path.append(last[at][0])
+            at = last[at][1]
         return path[::-1]
 
 
+class EncodedWords(dict):
+    """Token ids of words as the bytes of 32-bit numbers, worked out when a word is first asked for."""
+
+    def __init__(self, automaton: MergeAutomaton, end: str):
+        super().__init__()
+        self.automaton, self.end, self.symbols = automaton, end, byte_symbols()  # ASCII marks and letters stand for themselves
+
+    def __missing__(self, word: str) -> bytes:
+        symbols = word if word.isascii() and word.isprintable() else "".join(map(self.symbols.__getitem__, word.encode()))
+        ids = np.array(self.automaton.encode(symbols, self.end), np.int32).tobytes()
+        if len(self) >= CACHE:
+            self.clear()
+        if len(word) <= 64:
+            self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Encoder and decoder for a JSON file of a lower-casing byte-level BPE with word ends."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
         model = settings["model"]
-        self.end = model["end_of_word_suffix"]
-        self.automaton = MergeAutomaton(model["vocab"], (m if isinstance(m, list) else m.split(" ") for m in model["merges"]))
+        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
+        self.encoded = EncodedWords(MergeAutomaton(model["vocab"], merges), model["end_of_word_suffix"])
         added = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.special = {k: [v] for k, v in added.items()}
-        self.labels = {i: t for t, i in [*model["vocab"].items(), *added.items()]}
+        self.special = {k: np.int32(v).tobytes() for k, v in added.items()}
         split = next(p["pattern"]["Regex"] for p in settings["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.cut = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
-        self.bytes = byte_symbols()
-        self.known: dict[str, list[int]] = {}
 
-    def encode_word(self, word: str) -> list[int]:
-        symbols = [self.bytes[b] for b in word.encode()]
-        symbols[-1] += self.end
-        return self.automaton.encode(symbols)
-
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; strings of special tokens become these tokens."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.special:
-                ids += self.special[part]
+                ids.append(self.special[part])
                 continue
             if not part.isascii():
                 # A capital sigma at a word's end is lowered like any other.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            for word in self.words.findall(part.lower()):
-                if (piece := self.known.get(word)) is None:
-                    if len(self.known) >= CACHE:
-                        self.known.clear()
-                        self.automaton.open.clear()
-                    piece = self.known[word] = self.encode_word(word)
-                ids += piece
-        return ids
+            ids += map(self.encoded.__getitem__, self.words.findall(part.lower()))
+        return np.frombuffer(b"".join(ids), np.int32)
+
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The labels of the ids, joined by spaces; ids outside the vocabulary are left out."""
-        return " ".join(self.labels[i] for i in ids if i in self.labels)
+def arc_labels(definition: str) -> pa.Array:
+    """The label of every token id, null where an id is not used."""
+    settings = json.loads(definition)
+    labels = {i: t for t, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
+    return pa.array([labels.get(i) for i in range(max(labels, default=-1) + 1)], pa.string())
+
+
+def decode(ids: pa.ListArray, labels: pa.Array) -> pa.Array:
+    """The labels of each list of ids, joined by spaces; ids outside the vocabulary are left out."""
+    flat = ids.flatten()
+    known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(labels)))
+    words = labels.take(pc.if_else(known, flat, None))
+    if words.null_count:
+        there = words.is_valid().to_numpy(zero_copy_only=False)
+        kept = np.concatenate([[0], np.cumsum(there)])
+        starts = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(kept[starts], pa.int32()), words.drop_null()), " ")
+    starts = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words), " ")
 
 
 @lru_cache(maxsize=1)
@@ -164,26 +191,30 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
     are encoded on their own; other columns are not read.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(shared.value)
-        return ((doc_id, tokenizer.encode(text or "")) for doc_id, text in rows)
+        for batch in row_slices(batches):
+            ids = [tokenizer.encode(text or "") for text in batch["text"].to_pylist()]
+            starts = np.cumsum([0, *map(len, ids)])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.concatenate(ids)))],
+                ["doc_id", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        per_row(run, schema), "doc_id long, ids array<int>")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     """(doc_id, ids, text): what the ids of every row spell; null ids are an empty list."""
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("text", pa.string())])
 
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = tokenizer_of(shared.value)
-        return ((doc_id, ids or [], tokenizer.decode(ids or [])) for doc_id, ids in rows)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels = arc_labels(shared.value)
+        for batch in row_slices(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, decode(batch["ids"], labels)], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(per_row(run, schema), "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(
+        run, "doc_id long, ids array<int>, text string")
 
 
 def read_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
