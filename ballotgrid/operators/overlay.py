@@ -1,109 +1,56 @@
 """Area of intersection of polygon pairs, as Spark joins over edges.
 
-With every ring oriented so the interior lies on its left, the boundary of
-A ∩ B is made of the pieces of A's edges inside B, the pieces of B's edges
-inside A, and the border pieces both share with the same direction.  The
-shoelace sum over those pieces is the overlap area (Green's theorem), so no
-clipped polygon is ever built:
-
-1. edges of A and B that meet are found by the grid segment join;
-2. each edge near the other polygon is cut at those meeting points;
-3. each piece's midpoint is tested against the other polygon with the band
-   point-in-polygon join (shared border pieces are decided by direction);
-4. the kept pieces' cross products are summed per pair.
-
-Work grows with the edges near the overlap, never with a whole layer in one task.
+A polygon is the signed sum of the strips between its edges and a base line
+below it: strips of edges with the interior beneath them count once, the others
+are taken off.  The area two polygons share is therefore the signed sum, over
+pairs of their edges, of the area below both edges, which has a closed form.
+Nothing is classified as crossing, touching or collinear, so a border that both
+polygons have, with whatever vertices on either side, adds up like any other.
+
+Edges meet through an equi-join on the feature pair and a band of x, and each
+pair of edges is measured within the band only.  The sums are aggregated before
+they are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .spatial import (
     SEG_COLS,
     _cell,
-    _cover,
+    box_pairs,
     boxes,
+    intersecting_pairs,
     mean_box_size,
     mean_segment_size,
     oriented_segments,
-    part_points,
-    points_in_polygons,
-    rename_ids,
     reused,
-    segment_pairs,
 )
 
+#: Rounding of the sums as a share of the smaller polygon's box; less than this is no area.
+ROUNDING = 1e-9
 
-def _edges_near(edges: DataFrame, own_ids: Sequence[str], pair_boxes: DataFrame, cell: float) -> DataFrame:
-    """Edges of a feature whose box meets the box of the feature it is paired with, once per pair."""
-    e = edges.withColumn("exmin", F.least("x1", "x2")).withColumn("exmax", F.greatest("x1", "x2")).withColumn(
-        "eymin", F.least("y1", "y2")).withColumn("eymax", F.greatest("y1", "y2"))
-    ec = _cover(e, cell, "exmin", "eymin", "exmax", "eymax")
-    pc = _cover(pair_boxes, cell, "oxmin", "oymin", "oxmax", "oymax")
-    j = ec.join(pc, [*own_ids, "cx", "cy"])
-    meet = ((F.col("exmin") <= F.col("oxmax")) & (F.col("oxmin") <= F.col("exmax"))
-            & (F.col("eymin") <= F.col("oymax")) & (F.col("oymin") <= F.col("eymax")))
-    ref = ((_cell(F.greatest("exmin", "oxmin"), cell) == F.col("cx"))
-           & (_cell(F.greatest("eymin", "oymin"), cell) == F.col("cy")))
-    return j.where(meet & ref).drop("cx", "cy", "exmin", "exmax", "eymin", "eymax")
-
-
-def _split_params(hits: DataFrame, own: str, other: str) -> DataFrame:
-    """Per hit: where along ``own``'s edge the other edge meets it, and any collinear overlap interval."""
-    ox1, oy1, ox2, oy2 = (F.col(f"{own}{c}") for c in SEG_COLS)
-    px1, py1, px2, py2 = (F.col(f"{other}{c}") for c in SEG_COLS)
-    dx, dy = ox2 - ox1, oy2 - oy1
-    dd = dx * dx + dy * dy
-    # o-values measure the other edge's end points against this edge's line and back.
-    if own == "a":
-        s1, s2, t1, t2 = F.col("o3"), F.col("o4"), F.col("o1"), F.col("o2")
-    else:
-        s1, s2, t1, t2 = F.col("o1"), F.col("o2"), F.col("o3"), F.col("o4")
-    collinear = ((s1 == 0) & (s2 == 0)) | ((t1 == 0) & (t2 == 0))
-    cross_t = s1 / (s1 - s2)
-    pa = ((px1 - ox1) * dx + (py1 - oy1) * dy) / dd
-    pb = ((px2 - ox1) * dx + (py2 - oy1) * dy) / dd
-    lo = F.greatest(F.least(pa, pb), F.lit(0.0))
-    hi = F.least(F.greatest(pa, pb), F.lit(1.0))
-    same = (dx * (px2 - px1) + dy * (py2 - py1)) > 0
-    return hits.select(
-        "*",
-        F.when(~collinear, cross_t).alias("_t"),
-        F.when(collinear & (hi > lo), F.struct(lo.alias("t0"), hi.alias("t1"), same.alias("same"))).alias("_iv"),
-        F.when(collinear & (hi <= lo), lo).alias("_tp"),
-    )
-
-
-def _pieces(near: DataFrame, splits: DataFrame, key: Sequence[str], keep_shared: bool) -> DataFrame:
-    """Cuts each edge at its split points; returns piece end points, midpoint and shared-border flag."""
-    agg = splits.groupBy(*key).agg(
-        F.collect_list(F.coalesce("_t", "_tp")).alias("_ts"), F.collect_list("_iv").alias("_ivs"))
-    j = near.join(agg, list(key), "left")
-    params = F.expr(
-        "array_sort(array_distinct(concat(array(0D, 1D), "
-        "filter(coalesce(_ts, array()), t -> t > 0D AND t < 1D), "
-        "flatten(transform(coalesce(_ivs, array()), v -> array(v.t0, v.t1))))))")
-    j = j.withColumn("_params", params)
-    j = j.withColumn("_piece", F.explode(F.expr(
-        "transform(sequence(0, size(_params) - 2), k -> named_struct('t0', _params[k], 't1', _params[k + 1]))")))
-    j = j.where(F.col("_piece.t1") > F.col("_piece.t0"))
-    tm = (F.col("_piece.t0") + F.col("_piece.t1")) / 2
+
+def _banded(edges: DataFrame, band: float, prefix: str) -> DataFrame:
+    """Edges that are not vertical, once for each band of x they cross, as x range, line and sign."""
     x1, y1, x2, y2 = (F.col(c) for c in SEG_COLS)
-    j = j.withColumn("_tm", tm)
-    on_shared = F.expr("exists(coalesce(_ivs, array()), v -> v.t0 <= _tm AND _tm <= v.t1)")
-    same_dir = F.expr("exists(coalesce(_ivs, array()), v -> v.t0 <= _tm AND _tm <= v.t1 AND v.same)")
-    j = j.select(
-        "*",
-        (x1 + (x2 - x1) * F.col("_piece.t0")).alias("qx0"), (y1 + (y2 - y1) * F.col("_piece.t0")).alias("qy0"),
-        (x1 + (x2 - x1) * F.col("_piece.t1")).alias("qx1"), (y1 + (y2 - y1) * F.col("_piece.t1")).alias("qy1"),
-        (x1 + (x2 - x1) * tm).alias("px"), (y1 + (y2 - y1) * tm).alias("py"),
-        on_shared.alias("_shared"), (same_dir if keep_shared else F.lit(False)).alias("_keep_shared"),
-    )
-    return j
+    e = edges.where(x1 != x2).withColumns({
+        f"{prefix}lo": F.least(x1, x2), f"{prefix}hi": F.greatest(x1, x2), f"{prefix}x": x1, f"{prefix}y": y1,
+        f"{prefix}slope": (y2 - y1) / (x2 - x1), f"{prefix}sign": F.when(x2 < x1, 1).otherwise(-1)}).drop(*SEG_COLS)
+    return e.withColumn("band", F.explode(F.sequence(_cell(F.col(f"{prefix}lo"), band), _cell(F.col(f"{prefix}hi"), band))))
+
+
+def _area_below_both(width: Column, a_left: Column, a_right: Column, b_left: Column, b_right: Column) -> Column:
+    """Area below two lines over a stretch of x, from their heights at its ends."""
+    left, right = a_left - b_left, a_right - b_right
+    # Where the first line is the lower one, the area between them is missing from that below the second.
+    between = F.when((left <= 0) & (right <= 0), left + right).when((left >= 0) & (right >= 0), 0.0).otherwise(
+        -F.pow(F.least(left, right), 2) / (F.abs(left) + F.abs(right)))
+    return width * (b_left + b_right + between) / 2
 
 
 def overlap_areas(a: DataFrame, b: DataFrame, a_ids: Sequence[str], b_ids: Sequence[str],
@@ -113,83 +60,37 @@ def overlap_areas(a: DataFrame, b: DataFrame, a_ids: Sequence[str], b_ids: Seque
     ``a`` and ``b`` hold ids and geometry in the same planar units; ``pairs``
     (ids of both sides) limits the work, defaulting to all box-overlapping pairs.
     """
-    return _overlaps(a, b, a_ids, b_ids, pairs)[0]
+    ids = [*a_ids, *b_ids]
+    ab, bb = reused(boxes(a, list(a_ids))), reused(boxes(b, list(b_ids)))
+    if pairs is None:
+        pairs = box_pairs(ab, bb, mean_box_size(ab, bb)).select(*ids)
+    other = bb.select(*b_ids, *(F.col(c).alias(f"r_{c}") for c in ("xmin", "ymin", "xmax", "ymax")))
+    size = F.least((F.col("xmax") - F.col("xmin")) * (F.col("ymax") - F.col("ymin")),
+                   (F.col("r_xmax") - F.col("r_xmin")) * (F.col("r_ymax") - F.col("r_ymin")))
+    pairs = reused(pairs.select(*ids).distinct().join(ab, list(a_ids)).join(other, list(b_ids)).select(
+        *ids, F.greatest("xmin", "r_xmin").alias("from_x"), F.least("xmax", "r_xmax").alias("to_x"),
+        F.least("ymin", "r_ymin").alias("base"), (size * ROUNDING).alias("rounding")))
+
+    sa = reused(oriented_segments(a, list(a_ids)).select(*a_ids, *SEG_COLS))
+    sb = reused(oriented_segments(b, list(b_ids)).select(*b_ids, *SEG_COLS))
+    band = 2 * mean_segment_size(sa, sb)
+    # Only the edges over the x range that both boxes have take part.
+    near = _banded(sa, band, "a_").join(pairs.drop("rounding"), list(a_ids)).where("a_hi > from_x and a_lo < to_x")
+    met = near.join(_banded(sb, band, "b_"), [*b_ids, "band"])
+    met = met.withColumn("left", F.greatest("a_lo", "b_lo", F.col("band") * band)).withColumn(
+        "right", F.least("a_hi", "b_hi", (F.col("band") + 1) * band)).where("left < right")
+
+    def height(side: str, x: str) -> Column:
+        return F.col(f"{side}y") - F.col("base") + (F.col(x) - F.col(f"{side}x")) * F.col(f"{side}slope")
+
+    below = _area_below_both(F.col("right") - F.col("left"), height("a_", "left"), height("a_", "right"),
+                             height("b_", "left"), height("b_", "right"))
+    sums = met.groupBy(*ids).agg(F.sum(F.col("a_sign") * F.col("b_sign") * below).alias("_area"))
+    return pairs.join(sums, ids, "left").select(
+        *ids, F.when(F.col("_area") > F.col("rounding"), F.col("_area")).otherwise(0.0).alias("overlap"))
 
 
 def intersecting_overlaps(a: DataFrame, b: DataFrame, a_ids: Sequence[str], b_ids: Sequence[str]) -> DataFrame:
-    """Pairs whose polygons share at least one point, with the area they share as ``overlap``.
-
-    The same pairs as ``spatial.intersecting_pairs``, found from the area
-    computation's own work: a pair meets when an edge hit was found for it or
-    its overlap is positive; only box-overlapping pairs with neither get the
-    point-in-polygon test (a part inside the other that encloses no area).
-    One segment join serves both answers.
-    """
-    out, hits, sa, sb, seg = _overlaps(a, b, a_ids, b_ids, None)
-    ids = [*a_ids, *b_ids]
-    met = hits.select(*ids).distinct().withColumn("_met", F.lit(True))
-    flagged = reused(out.join(met, ids, "left"))
-    sure = flagged.where(F.col("_met").isNotNull() | (F.col("overlap") > 0)).select(*ids, "overlap")
-    rest = reused(flagged.where(F.col("_met").isNull() & (F.col("overlap") <= 0)).select(*ids))
-    pa = part_points(a, list(a_ids)).join(rest, list(a_ids))
-    a_in_b = points_in_polygons(pa, sb.select(*b_ids, *SEG_COLS), [*a_ids, "part"], list(b_ids), 2 * seg)
-    pb = part_points(b, list(b_ids)).join(rest, list(b_ids))
-    b_in_a = points_in_polygons(pb, sa.select(*a_ids, *SEG_COLS), [*b_ids, "part"], list(a_ids), 2 * seg)
-    contained = (a_in_b.where("inside").select(*ids).unionByName(b_in_a.where("inside").select(*ids)).distinct()
-                 .withColumn("overlap", F.lit(0.0)))
-    return sure.unionByName(contained)
-
-
-def _overlaps(a: DataFrame, b: DataFrame, a_ids: Sequence[str], b_ids: Sequence[str],
-              pairs: DataFrame | None):
-    """(areas per pair, meeting edge pairs, both sides' oriented edges, mean edge size)."""
-    from .spatial import box_pairs
-
-    ab = reused(boxes(a, list(a_ids)))
-    bb = reused(boxes(b, list(b_ids)))
-    cell = mean_box_size(ab, bb)
-    if pairs is None:
-        pairs = box_pairs(ab, bb, cell).select(*a_ids, *b_ids)
-    # Every piece of a pair is measured about one corner (B's box), which keeps the sum exact
-    # under translation and precise with metre coordinates.
-    ref = bb.select(*b_ids, F.col("xmin").alias("refx"), F.col("ymin").alias("refy"))
-    pairs = reused(pairs.select(*a_ids, *b_ids).distinct().join(ref, list(b_ids)))
-
-    sa = reused(rename_ids(oriented_segments(a, list(a_ids)), {"part": "a_part", "ring": "a_ring", "seq": "a_seq"}))
-    sb = reused(rename_ids(oriented_segments(b, list(b_ids)), {"part": "b_part", "ring": "b_ring", "seq": "b_seq"}))
-    seg = mean_segment_size(sa, sb)
-    a_edge = [*a_ids, "a_part", "a_ring", "a_seq"]
-    b_edge = [*b_ids, "b_part", "b_ring", "b_seq"]
-
-    hits = segment_pairs(sa, sb, 2 * seg).join(pairs.select(*a_ids, *b_ids), [*a_ids, *b_ids], "left_semi")
-    hits = reused(hits.withColumnRenamed("x1", "ax1").withColumnRenamed("y1", "ay1").withColumnRenamed(
-        "x2", "ax2").withColumnRenamed("y2", "ay2"))
-
-    # Side A: A's edges cut where B's boundary meets them, kept when inside B (or shared in the same direction).
-    a_split = _split_params(hits, "a", "b").select(*a_edge, *b_ids, "_t", "_iv", "_tp")
-    b_box = bb.select(*b_ids, *[F.col(c).alias(f"o{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
-    a_near = _edges_near(sa, a_ids, pairs.join(b_box, list(b_ids)), cell)
-    a_pieces = _pieces(a_near, a_split, [*a_edge, *b_ids], keep_shared=True)
-
-    # Side B: the same with the roles swapped; shared pieces were already counted from A.
-    b_split = _split_params(hits, "b", "a").select(*b_edge, *a_ids, "_t", "_iv", "_tp")
-    a_box = ab.select(*a_ids, *[F.col(c).alias(f"o{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
-    b_near = _edges_near(sb, b_ids, pairs.join(a_box, list(a_ids)), cell)
-    b_pieces = _pieces(b_near, b_split, [*b_edge, *a_ids], keep_shared=False)
-
-    def kept(pieces, edge, other_ids, other_segs):
-        test = pieces.where(~F.col("_shared")).withColumn("_k", F.col("_piece.t0"))
-        pip = points_in_polygons(test, other_segs.select(*other_ids, *SEG_COLS), [*edge, "_k"], list(other_ids),
-                                 2 * seg).where("strictly_inside").select(*edge, "_k", *other_ids)
-        inside = test.join(pip, [*edge, "_k", *other_ids], "left_semi")
-        shared = pieces.where(F.col("_keep_shared"))
-        cols = [*a_ids, *b_ids, "qx0", "qy0", "qx1", "qy1", "refx", "refy"]
-        return inside.select(*cols).unionByName(shared.select(*cols))
-
-    pieces = kept(a_pieces, a_edge, b_ids, sb).unionByName(kept(b_pieces, b_edge, a_ids, sa))
-    ux0, uy0 = F.col("qx0") - F.col("refx"), F.col("qy0") - F.col("refy")
-    ux1, uy1 = F.col("qx1") - F.col("refx"), F.col("qy1") - F.col("refy")
-    g = pieces.groupBy(*a_ids, *b_ids).agg((F.sum(ux0 * uy1 - ux1 * uy0) / 2).alias("_area"))
-    out = pairs.drop("refx", "refy").join(g, [*a_ids, *b_ids], "left")
-    out = out.select(*a_ids, *b_ids, F.greatest(F.coalesce("_area", F.lit(0.0)), F.lit(0.0)).alias("overlap"))
-    return out, hits, sa, sb, seg
+    """Pairs whose polygons share at least one point, with the area they share as ``overlap``."""
+    pairs = reused(intersecting_pairs(a, b, a_ids, b_ids))
+    return overlap_areas(a, b, a_ids, b_ids, pairs)

@@ -57,18 +57,15 @@ def build_topology(layer: DataFrame) -> tuple[DataFrame, DataFrame]:
     flags = occ.join(junctions, ["shard", "x", "y"], "left").groupBy(*RING_KEY).agg(
         F.array_sort(F.collect_list(F.struct("i", F.coalesce("_j", F.lit(False)).alias("j")))).alias("_f"))
     rf = rings.join(flags, RING_KEY)
+    # The one-element transform works out junctions, first vertex and doubled ring once; arcs are slices of it.
     cut = rf.select(*RING_KEY, F.expr("""
-        CASE WHEN size(filter(_f, f -> f.j)) = 0 THEN
-          array(transform(sequence(0, size(v)),
-                t -> v[(array_min(transform(sequence(0, size(v) - 1),
-                        i -> named_struct('x', v[i].x, 'y', v[i].y, 'i', i))).i + t) % size(v)]))
-        ELSE
-          transform(sequence(0, size(filter(_f, f -> f.j)) - 1), k ->
-            transform(sequence(filter(_f, f -> f.j)[k].i,
-                               CASE WHEN k + 1 < size(filter(_f, f -> f.j)) THEN filter(_f, f -> f.j)[k + 1].i
-                                    ELSE filter(_f, f -> f.j)[0].i + size(v) END),
-                      t -> v[t % size(v)]))
-        END""").alias("_arcs"))
+        flatten(transform(array(named_struct(
+            'n', size(v), 'twice', concat(v, v), 'js', transform(filter(_f, f -> f.j), f -> f.i),
+            'first', array_min(transform(v, (p, i) -> named_struct('x', p.x, 'y', p.y, 'i', i))).i)), b ->
+          CASE WHEN size(b.js) = 0 THEN array(slice(b.twice, b.first + 1, b.n + 1))
+          ELSE transform(b.js, (j, k) -> slice(b.twice, j + 1,
+                 CASE WHEN k + 1 < size(b.js) THEN b.js[k + 1] ELSE b.js[0] + b.n END - j + 1))
+          END))""").alias("_arcs"))
     pieces = cut.select(*RING_KEY, F.posexplode("_arcs").alias("seq", "pts"))
     canon = F.least(F.col("pts"), F.reverse("pts"))
     pieces = pieces.select(*RING_KEY, "seq", canon.alias("c"), (F.col("pts") != canon).alias("reversed"))

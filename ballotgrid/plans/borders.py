@@ -1,8 +1,8 @@
 """Shared borders within a layer: adjacency with border length, precinct contiguity, and ring validity.
 
-Borders are found by the grid segment join: two features are adjacent where
-their edges are collinear and overlap along a positive length, which also
-covers an island filling a hole and T-junctions.
+Borders are found by a grid join of edges: two features are adjacent where
+their edges run along one line over a positive length, which also covers an
+island filling a hole and vertices that only one side has.
 """
 
 from __future__ import annotations
@@ -13,34 +13,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import district_number
-from ..operators.spatial import SEG_COLS, mean_segment_size, reused, segment_pairs, segments
+from ..operators.components import connected_components
+from ..operators.spatial import SEG_COLS, box_pairs, mean_segment_size, reused, segment_pairs, segments
 from ..session import cut_lineage
 from ..sources.tables import POLYGON_LAYERS, read_table
 
 
-def _collinear_overlap_length() -> F.Column:
-    """Length of the common part of two collinear edges (0 when they only touch)."""
+#: Distance within which two edges run along one line, as a share of the largest coordinate: its rounding.
+ROUNDING = 1e-9
+
+
+def _common_length(tolerance: float) -> F.Column:
+    """Length over which two edges run along one line, 0 when they only touch or cross."""
     x1, y1, x2, y2 = (F.col(c) for c in SEG_COLS)
     u1, v1, u2, v2 = (F.col(f"b{c}") for c in SEG_COLS)
-    dx, dy = x2 - x1, y2 - y1
-    dd = dx * dx + dy * dy
-    pa = ((u1 - x1) * dx + (v1 - y1) * dy) / dd
-    pb = ((u2 - x1) * dx + (v2 - y1) * dy) / dd
-    lo = F.greatest(F.least(pa, pb), F.lit(0.0))
-    hi = F.least(F.greatest(pa, pb), F.lit(1.0))
-    collinear = (F.col("o1") == 0) & (F.col("o2") == 0)
-    return F.when(collinear & (hi > lo), (hi - lo) * F.sqrt(dd)).otherwise(F.lit(0.0))
+    length = F.hypot(x2 - x1, y2 - y1)
+    ex, ey = (x2 - x1) / length, (y2 - y1) / length
+    # Place along the first edge, and distance from its line, of the second edge's ends.
+    along1, along2 = (u1 - x1) * ex + (v1 - y1) * ey, (u2 - x1) * ex + (v2 - y1) * ey
+    off1, off2 = (v1 - y1) * ex - (u1 - x1) * ey, (v2 - y1) * ex - (u2 - x1) * ey
+    start, end = F.greatest(F.least(along1, along2), F.lit(0.0)), F.least(F.greatest(along1, along2), length)
+
+    def distance(at: F.Column) -> F.Column:
+        return F.abs(off1 + (off2 - off1) * (at - along1) / (along2 - along1))
+
+    shared = (end - start > 10 * tolerance) & (distance(start) <= tolerance) & (distance(end) <= tolerance)
+    return F.when(shared, end - start).otherwise(0.0)
 
 
 def shared_borders(features: DataFrame, on: list[str] | None = None) -> DataFrame:
-    """(fid_a, fid_b, shared_length) for feature pairs, fid_a < fid_b, whose boundaries overlap along a length."""
+    """(fid_a, fid_b, shared_length) for feature pairs, fid_a < fid_b, whose boundaries overlap along a length.
+
+    Edges count as one line when they are as close as coordinates can be
+    written, so a vertex that only one side has does not hide a border.
+    """
     on = on or []
     segs = reused(segments(features.select(*on, "fid", "geometry"), [*on, "fid"]).select(*on, "fid", *SEG_COLS))
     cell = 2 * mean_segment_size(segs)
-    a = segs.withColumnRenamed("fid", "fid_a")
-    b = segs.withColumnRenamed("fid", "fid_b")
-    hits = segment_pairs(a, b, cell, on).where(F.col("fid_a") < F.col("fid_b"))
-    hits = hits.withColumn("_len", _collinear_overlap_length()).where(F.col("_len") > 0)
+    largest = segs.agg(F.max(F.greatest(*(F.abs(c) for c in SEG_COLS)))).first()[0] or 0.0
+    tolerance = largest * ROUNDING
+
+    def boxed(side: str, prefix: str, margin: float) -> DataFrame:
+        rows = segs.withColumnRenamed("fid", side).withColumns({
+            "xmin": F.least("x1", "x2") - margin, "ymin": F.least("y1", "y2") - margin,
+            "xmax": F.greatest("x1", "x2") + margin, "ymax": F.greatest("y1", "y2") + margin})
+        return rows.withColumnsRenamed({c: f"{prefix}{c}" for c in SEG_COLS})
+
+    near = box_pairs(boxed("fid_a", "", tolerance), boxed("fid_b", "b", 0.0), cell, on).where("fid_a < fid_b")
+    hits = near.withColumn("_len", _common_length(tolerance)).where(F.col("_len") > 0)
     return hits.groupBy(*on, "fid_a", "fid_b").agg(F.sum("_len").alias("shared_length"))
 
 
@@ -71,41 +91,13 @@ def district_adjacency(spark: SparkSession, root: str) -> DataFrame:
         "plan", "fid_a", "fid_b", "district_a", "district_b", "shared_length")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest node id of each node's component, by min-label propagation over an edge list.
-
-    ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst``.  Each round moves
-    every label to the smallest label among a node's neighbours and then to the
-    label of that label (pointer jumping), so paths shorten quickly.  The
-    labels are cut from their lineage every round; only the count of changed
-    labels reaches the driver.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        nb = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(F.min("label").alias("nl"))
-        step = labels.join(nb.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jump = step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left").select(
-            "id", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jump = cut_lineage(jump)
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jump
-        if changed == 0:
-            break
-    return labels
-
-
 def precinct_contiguity(spark: SparkSession, root: str) -> DataFrame:
     """Connected groups of voting districts within each county, linked through shared borders."""
     v = read_table(spark, root, "vtd_shapes").where(F.col("geometry").isNotNull())
     pairs = shared_borders(v, on=["cnty"])
-    comp = connected_components(v.select(F.col("fid").alias("id")),
-                                pairs.select(F.col("fid_a").alias("src"), F.col("fid_b").alias("dst")))
-    out = v.select("fid", "cnty").join(comp.withColumnRenamed("id", "fid").withColumnRenamed("label", "component"),
-                                       "fid")
+    comp = connected_components(pairs.select(F.col("fid_a").alias("src"), F.col("fid_b").alias("dst")))
+    out = v.select("fid", "cnty").join(comp.withColumnRenamed("id", "fid"), "fid", "left").withColumn(
+        "component", F.coalesce("component", "fid"))
     counts = out.groupBy("cnty").agg(F.countDistinct("component").alias("components"))
     return out.join(counts, "cnty").select("fid", "cnty", F.col("component").cast("long"), "components")
 
