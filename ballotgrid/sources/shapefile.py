@@ -86,7 +86,7 @@ def _field_specs(schema: T.StructType, widths: dict[str, int]) -> list[tuple[str
     for f in schema.fields:
         t = f.dataType
         if isinstance(t, (T.LongType, T.IntegerType, T.ShortType)):
-            specs.append((f.name, "N", 18, 0))
+            specs.append((f.name, "N", 20, 0))
         elif isinstance(t, (T.DoubleType, T.FloatType, T.DecimalType)):
             specs.append((f.name, "N", 24, 8))
         elif isinstance(t, T.BooleanType):
@@ -113,11 +113,15 @@ def _dbf_record(specs, row) -> bytes:
             cell = b" " * w if typ != "L" else b"?"
         elif typ == "N":
             s = f"{v:.{dec}f}" if dec else str(int(v))
-            cell = s.encode()[:w].rjust(w)
+            if dec and (len(s) > w or float(s) != float(v)):
+                s = repr(float(v))  # the shortest text that reads back as the same number; never over 24 characters
+            cell = s.encode().rjust(w)
         elif typ == "L":
             cell = b"T" if v else b"F"
         else:
-            cell = str(v).encode("utf-8")[:w].ljust(w)
+            cell = str(v).encode("utf-8").ljust(w)
+            if len(cell) > w:
+                raise ValueError(f"column {col}: a text of {len(cell)} bytes does not fit the {w} of a dBase field")
         out.append(cell)
     return b"".join(out)
 

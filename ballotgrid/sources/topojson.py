@@ -42,7 +42,7 @@ def topojson_lines(arcs: DataFrame, ring_arcs: DataFrame, features: DataFrame, o
     geoms = parts.groupBy("shard", "fid").agg(F.array_sort(F.collect_list(F.struct("part", "p"))).alias("_p"))
     geoms = geoms.select("shard", "fid", F.expr("transform(_p, x -> x.p)").alias("parts"))
     g = features.join(geoms, ["shard", "fid"], "left")
-    props = F.to_json("properties")
+    props = F.to_json("properties", {"ignoreNullFields": "false"})
     gtype = F.when(F.col("parts").isNull(), F.lit("null")).when(F.size("parts") == 1, F.lit('"Polygon"')).otherwise(
         F.lit('"MultiPolygon"'))
     garcs = F.when(F.size("parts") == 1, F.to_json(F.col("parts")[0])).otherwise(F.to_json("parts"))

@@ -64,7 +64,8 @@ def run_current_results_stream(spark: SparkSession, source: str, work: str, tall
         if tally_office is not None:
             years = [r[0] for r in batch.select("election_year").distinct().collect()]
             if years:
-                cur = filter_contest(table.current().where(F.col("election_year").isin(years)), tally_office)
+                # The rows of the table, not its one row per result: tied rows may name different parties.
+                cur = filter_contest(table.state().where(F.col("election_year").isin(years)), tally_office)
                 out = with_percents(tally(cur, ["election_year", "cntyvtd"])).select(*SHARE_COLUMNS)
                 (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("election_year").parquet(tallies))
