@@ -93,11 +93,14 @@ def resolve_revisits(records: DataFrame, span: str = "day") -> DataFrame:
     found = cut_lineage(within.where(F.col("latest").isNull()).join(spans, ["url", "span"]).select(
         "url", "captured_at", F.coalesce("own", "earlier")["id"].alias("id")))
     matched = revisits.drop("span", "kind", "status").join(found, ["url", "captured_at"], "left")
-    stored = full.select(F.col("record_id").alias("id"), F.col("headers").alias("stored")).dropDuplicates(["id"])
+    # Revisits without a response share the null id; the second key spreads them over the tasks of the join.
+    matched = matched.withColumn("spread", F.when(F.col("id").isNull(), F.xxhash64("record_id")).otherwise(0))
+    stored = full.select(F.col("record_id").alias("id"), F.col("headers").alias("stored"), F.lit(0).cast("long").alias(
+        "spread")).dropDuplicates(["id"])
     verdict = F.when(F.col("id").isNull(), "missing").otherwise(F.element_at(F.create_map(
         *map(F.lit, ("match", "resolved", "none", "unverified", "mismatch", "mismatch"))),
         validator_state(F.col("stored"), F.col("headers"))))
     usable = F.col("state").isin("resolved", "unverified")
-    return matched.join(stored, "id", "left").withColumn("state", verdict).select(
+    return matched.join(stored, ["id", "spread"], "left").withColumn("state", verdict).select(
         "record_id", "url", "captured_at", F.when(usable, F.col("id")).alias("response_id"), "state",
         F.when(usable, merged_headers(F.col("stored"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"))
