@@ -186,14 +186,19 @@ def vote_by_hispanic_band(spark: SparkSession, root: str, office: str = "Preside
     return g.withColumn("rep_share", ratio("rep_votes", "total_votes"))
 
 
+def precinct_result_features_all_years(spark: SparkSession, root: str, office: str = "U.S. Rep 27") -> DataFrame:
+    """Voting-district polygons carrying one contest's results, once for every year; polygons without results dropped."""
+    v = read_table(spark, root, "vtd_shapes").select("fid", "cntyvtd", "geometry")
+    return v.join(precinct_results(spark, root, office), "cntyvtd").select(
+        "election_year", "fid", "cntyvtd", F.col("total_votes").alias("all_votes"), "rep_votes", "dem_votes", "rep_perc",
+        "dem_perc", "geometry")
+
+
 def precinct_result_features(spark: SparkSession, root: str, office: str = "U.S. Rep 27",
                              election_year: int = 2020) -> DataFrame:
-    """Voting-district polygons carrying one contest's results for one year; polygons without results dropped."""
-    r = precinct_results(spark, root, office).where(F.col("election_year") == election_year)
-    v = read_table(spark, root, "vtd_shapes").select("fid", "cntyvtd", "geometry")
-    j = v.join(r, "cntyvtd")
-    return j.select("fid", "cntyvtd", F.col("total_votes").alias("all_votes"), "rep_votes", "dem_votes", "rep_perc",
-                    "dem_perc", "geometry")
+    """The polygons and results of one year."""
+    return precinct_result_features_all_years(spark, root, office).where(
+        F.col("election_year") == election_year).drop("election_year")
 
 
 # --------------------------------------------------------------------------- area overlays
