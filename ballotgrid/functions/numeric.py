@@ -54,3 +54,23 @@ def digits_or_null(col) -> Column:
     t = F.trim(_c(col))
     digits = F.regexp_extract(t, r"^(?:\+/-)?([0-9]+)$", 1)
     return F.when(digits != "", digits.cast("decimal(38,0)").cast("long"))
+
+
+def fitted_line(x: str, y: str, weight: str) -> Column:
+    """Aggregate: the weighted least-squares line of ``y`` over ``x`` as a struct (intercept, slope, r2).
+
+    All three are null with fewer than two different ``x``; ``r2`` also when all ``y`` are equal. Weights must be positive.
+    """
+    w = F.sum(weight).cast("double")
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col(weight) * value) / w
+
+    mx, my = mean(F.col(x)), mean(F.col(y))
+    xx = mean(F.col(x) * F.col(x)) - mx * mx
+    xy = mean(F.col(x) * F.col(y)) - mx * my
+    yy = mean(F.col(y) * F.col(y)) - my * my
+    sloped = (F.min(x) < F.max(x)) & (xx > 0)
+    slope = F.when(sloped, F.try_divide(xy, xx))
+    return F.struct((my - slope * mx).alias("intercept"), slope.alias("slope"),
+                    F.when(sloped & (F.min(y) < F.max(y)) & (yy > 0), F.try_divide(xy * xy, xx * yy)).alias("r2"))

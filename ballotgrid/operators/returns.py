@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import whole_percent
 
 RESULT_KEY = ["election_year", "cntyvtd", "office", "candidate"]
+VOTE_COLUMNS = ["total_votes", "rep_votes", "dem_votes"]
 HOUSE_OFFICE = r"^U\.S\. Rep [0-9]+$"
 
 
@@ -66,6 +67,27 @@ def tally(current: DataFrame, keys: list[str]) -> DataFrame:
     return current.groupBy(*keys).agg(*[c.alias(n) for n, c in sums.items()])
 
 
+def report_tallies(returns: DataFrame) -> DataFrame:
+    """Party votes of every result at each of its report times, identical rows counted once."""
+    rows = trim_office(returns).where(F.col("report_ts").isNotNull()).distinct()
+    return tally(rows, [*RESULT_KEY, "report_ts"])
+
+
+def latest_votes() -> list[Column]:
+    """Aggregates: the votes at the latest report time. One value each, as a struct would need a sorting aggregate."""
+    return [F.max_by(c, "report_ts").alias(c) for c in VOTE_COLUMNS]
+
+
+def current_tally(returns: DataFrame, keys: list[str]) -> DataFrame:
+    """``tally(current_reports(returns), keys)`` for ``keys`` out of the result key, from one scan without a join.
+
+    Votes are summed per result and report time first, so picking the latest time is an ordinary aggregate and no
+    exchange carries all rows of one precinct to a single task.
+    """
+    results = report_tallies(returns).groupBy(*RESULT_KEY).agg(*latest_votes())
+    return results.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in VOTE_COLUMNS])
+
+
 def with_percents(tallies: DataFrame) -> DataFrame:
     """Adds whole-number Republican and Democratic percents of the total."""
     return tallies.withColumn("rep_perc", whole_percent("rep_votes", "total_votes")).withColumn(

@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from ..functions.numeric import ratio, whole_percent
 from ..operators.returns import (
     HOUSE_OFFICE,
+    RESULT_KEY,
+    VOTE_COLUMNS,
     candidate_votes,
     current_reports,
+    current_tally,
     filter_contest,
+    latest_votes,
     ranked_candidates,
+    report_tallies,
     tally,
     top_office_rows,
     winner_code,
@@ -53,20 +58,20 @@ def all_current(spark: SparkSession, root: str) -> DataFrame:
 
 def precinct_results(spark: SparkSession, root: str, office: str = "U.S. Rep 27") -> DataFrame:
     """Per year and precinct: total, Republican and Democratic votes and whole-number party percents."""
-    tallies = tally(current_contest(spark, root, office), ["election_year", "cntyvtd"])
+    tallies = current_tally(contest_returns(spark, root, office), ["election_year", "cntyvtd"])
     return with_percents(tallies).select(*SHARE_COLUMNS)
 
 
 def precinct_winner(spark: SparkSession, root: str, office: str = "U.S. Rep 27") -> DataFrame:
     """Per year and precinct: the major party with more votes, 'TIE', or null with no votes."""
-    tallies = tally(current_contest(spark, root, office), ["election_year", "cntyvtd"])
+    tallies = current_tally(contest_returns(spark, root, office), ["election_year", "cntyvtd"])
     return tallies.select("election_year", "cntyvtd", "total_votes", "rep_votes", "dem_votes",
                           winner_code().alias("winner"))
 
 
 def all_contest_results(spark: SparkSession, root: str) -> DataFrame:
     """Precinct results of every contest and year in one job, with percents and winner."""
-    tallies = tally(all_current(spark, root), ["election_year", "office", "cntyvtd"])
+    tallies = current_tally(returns_of(spark, root), ["election_year", "office", "cntyvtd"])
     return with_percents(tallies).select(
         "election_year", "office", "cntyvtd", "total_votes", "rep_votes", "dem_votes", "rep_perc", "dem_perc",
         winner_code().alias("winner"),
@@ -90,7 +95,7 @@ def contest_rows(spark: SparkSession, root: str, office: str = "U.S. Rep 27") ->
 
 def precinct_swing(spark: SparkSession, root: str, office: str = "President") -> DataFrame:
     """Change in a precinct's Republican share since the previous election of the same office."""
-    t = tally(current_contest(spark, root, office), ["election_year", "cntyvtd"]).select(
+    t = current_tally(contest_returns(spark, root, office), ["election_year", "cntyvtd"]).select(
         "election_year", "cntyvtd", ratio("rep_votes", "total_votes").alias("rep_share")
     )
     # One row per election of the office; the previous year comes from a partitioned window.
@@ -111,7 +116,7 @@ def precinct_swing(spark: SparkSession, root: str, office: str = "President") ->
 
 def closest_precincts(spark: SparkSession, root: str, office: str = "U.S. Rep 27", k: int = 10) -> DataFrame:
     """Per year, the k precincts with the narrowest gap between the two major parties."""
-    t = tally(current_contest(spark, root, office), ["election_year", "cntyvtd"]).where(F.col("total_votes") > 0)
+    t = current_tally(contest_returns(spark, root, office), ["election_year", "cntyvtd"]).where(F.col("total_votes") > 0)
     t = t.withColumn("margin", F.abs(F.col("rep_votes") - F.col("dem_votes")))
     w = Window.partitionBy("election_year").orderBy(F.col("margin").asc(), F.col("total_votes").desc(),
                                                     F.col("cntyvtd").asc())
@@ -182,8 +187,7 @@ def county_results(spark: SparkSession, root: str, office: str = "President") ->
 
 def contest_totals(spark: SparkSession, root: str) -> DataFrame:
     """Statewide size and party split of every contest in every year."""
-    cur = all_current(spark, root)
-    per = tally(cur, ["election_year", "office", "cntyvtd", "candidate"])
+    per = current_tally(returns_of(spark, root), ["election_year", "office", "cntyvtd", "candidate"])
     g = per.groupBy("election_year", "office").agg(
         F.countDistinct("cntyvtd").alias("precincts"),
         F.countDistinct("candidate").alias("candidates"),
@@ -291,6 +295,32 @@ def correction_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def count_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Votes, leading party and precincts reported of every contest, as known at the end of each hour with a report.
+
+    Every result adds its change since its own last report to the hour of the new one; running sums of these changes
+    are the counts. Corrections can be negative.
+    """
+    contest = ["election_year", "office"]
+    hourly = report_tallies(returns_of(spark, root)).groupBy(
+        *RESULT_KEY, F.date_trunc("hour", "report_ts").cast("timestamp_ntz").alias("hour")).agg(
+        *latest_votes())
+    # A result has one row per hour here, however often it was reported.
+    result = Window.partitionBy(*RESULT_KEY).orderBy("hour")
+    changes = hourly.select(*contest, "cntyvtd", "hour", *[
+        (F.col(c) - F.coalesce(F.lag(c).over(result), F.lit(0))).alias(c) for c in VOTE_COLUMNS])
+    per_precinct = changes.groupBy(*contest, "cntyvtd", "hour").agg(*[F.sum(c).alias(c) for c in VOTE_COLUMNS])
+    first = F.lag("hour").over(Window.partitionBy(*contest, "cntyvtd").orderBy("hour")).isNull()
+    per_hour = per_precinct.withColumn("precincts", first.cast("long")).groupBy(*contest, "hour").agg(
+        *[F.sum(c).alias(c) for c in [*VOTE_COLUMNS, "precincts"]])
+    so_far = Window.partitionBy(*contest).orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = per_hour.select(
+        *contest, "hour", *[F.sum(c).over(so_far).cast("long").alias(c) for c in [*VOTE_COLUMNS, "precincts"]],
+        F.sum("precincts").over(Window.partitionBy(*contest)).alias("_all"))
+    return counts.select(*contest, "hour", *VOTE_COLUMNS, winner_code().alias("leader"), "precincts",
+                         ratio("precincts", "_all").alias("precincts_share"))
+
+
 def approx_precinct_counts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct precincts per year and county from HyperLogLog++ sketches, with exact row counts."""
     return returns_of(spark, root).groupBy("election_year", "fips").agg(
@@ -531,3 +561,23 @@ SELECT election_year, fips, count(*) AS results,
        CAST(max(CASE WHEN times >= 2 THEN floor(epoch(lts - fts) / 86400) END) AS INTEGER) AS max_delay_days
 FROM r GROUP BY election_year, fips
 """
+
+COUNT_PROGRESS_SQL = """
+WITH t AS (SELECT DISTINCT * REPLACE (trim(office) AS office) FROM vote_returns),
+h AS (SELECT DISTINCT election_year, office, date_trunc('hour', report_ts)::TIMESTAMP AS hour FROM t),
+known AS (
+  SELECT h.hour, t.*, max(report_ts) OVER (PARTITION BY h.hour, election_year, cntyvtd, office, candidate) AS latest
+  FROM h JOIN t USING (election_year, office) WHERE t.report_ts < h.hour + INTERVAL 1 HOUR),
+g AS (
+  SELECT election_year, office, hour,
+         CAST(sum(coalesce(votes, 0)) AS BIGINT) AS total_votes,
+         CAST(sum(CASE WHEN party = 'R' THEN coalesce(votes, 0) ELSE 0 END) AS BIGINT) AS rep_votes,
+         CAST(sum(CASE WHEN party = 'D' THEN coalesce(votes, 0) ELSE 0 END) AS BIGINT) AS dem_votes,
+         count(DISTINCT cntyvtd) AS precincts
+  FROM known WHERE report_ts = latest GROUP BY ALL)
+SELECT election_year, office, hour, total_votes, rep_votes, dem_votes,
+       CASE WHEN rep_votes > dem_votes THEN 'R' WHEN dem_votes > rep_votes THEN 'D'
+            WHEN total_votes <> 0 THEN 'TIE' END AS leader,
+       precincts, precincts / max(precincts) OVER (PARTITION BY election_year, office) AS precincts_share
+FROM g
+"""

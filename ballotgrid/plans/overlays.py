@@ -28,6 +28,12 @@ def tracts(spark: SparkSession, root: str, metres: bool = False) -> DataFrame:
     return t.withColumn("geometry", to_lcc("geometry")) if metres else t
 
 
+def tracts_of(spark: SparkSession, root: str, vintage: int | None) -> DataFrame:
+    """Tracts of one vintage, or of all."""
+    t = tracts(spark, root)
+    return t if vintage is None else t.where(F.col("vintage") == vintage)
+
+
 def tract_district_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every intersecting (district feature, tract feature) pair over all plans and tract vintages."""
     from ..operators.overlay import intersecting_overlaps
@@ -63,23 +69,25 @@ def tract_share_features(spark: SparkSession, root: str, plan: str = "CP2006D",
     return t.join(s, "geoid", "left").select("fid", "geoid", "geo_label", "hisp_perc", "geometry")
 
 
-def district_demographics(spark: SparkSession, root: str) -> DataFrame:
-    """Adults and Hispanic adults of the whole tracts meeting each district, per plan and tract vintage."""
+def adults_by_tract(spark: SparkSession, root: str, table: str, name: str) -> DataFrame:
+    """(vintage, geoid, ``name``): adults of a sex-by-age table, repeated rows counted once."""
+    a = age_rows(spark, root, table).select(F.col("census_year").alias("vintage"), F.col("geo_id2").alias("geoid"),
+                                            cell_sum(ADULT_CELLS).alias(name))
+    return a.groupBy("vintage", "geoid").agg(F.sum(name).alias(name))
+
+
+def district_demographics(spark: SparkSession, root: str, vintage: int | None = None) -> DataFrame:
+    """Adults and Hispanic adults of the whole tracts meeting each district, per plan and tract vintage (default: all)."""
     d = districts(spark, root, degrees=True)
-    t = tracts(spark, root).select("tract_fid", "vintage", "geoid", "geometry")
+    t = tracts_of(spark, root, vintage).select("tract_fid", "vintage", "geoid", "geometry")
     pairs = intersecting_pairs(t.select("tract_fid", "geometry"), d.select("district_fid", "geometry"),
                                ["tract_fid"], ["district_fid"])
     pairs = pairs.join(d.select("district_fid", "plan", "district"), "district_fid").join(
         t.select("tract_fid", "vintage", "geoid"), "tract_fid")
     pairs = pairs.select("plan", "district", "vintage", "tract_fid", "geoid").distinct()
 
-    def adults(table, name):
-        a = age_rows(spark, root, table).select(F.col("census_year").alias("vintage"),
-                                                F.col("geo_id2").alias("geoid"), cell_sum(ADULT_CELLS).alias(name))
-        return a.groupBy("vintage", "geoid").agg(F.sum(name).alias(name))
-
-    j = pairs.join(adults("tract_ages", "a"), ["vintage", "geoid"], "left").join(
-        adults("tract_ages_hispanic", "h"), ["vintage", "geoid"], "left")
+    j = pairs.join(adults_by_tract(spark, root, "tract_ages", "a"), ["vintage", "geoid"], "left").join(
+        adults_by_tract(spark, root, "tract_ages_hispanic", "h"), ["vintage", "geoid"], "left")
     g = j.groupBy("plan", "district", "vintage").agg(
         F.count("*").alias("tracts"), F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("adults"),
         F.coalesce(F.sum("h"), F.lit(0)).cast("long").alias("hispanic_adults"))
@@ -106,9 +114,9 @@ def tract_internal_point_check(spark: SparkSession, root: str) -> DataFrame:
                       F.when(known, F.coalesce(F.col("_in"), F.lit(False))).alias("inside"))
 
 
-def tract_point_district(spark: SparkSession, root: str) -> DataFrame:
-    """For every tract and every plan, the district holding the tract's internal point (EPSG:3081)."""
-    t = tracts(spark, root).select("tract_fid", "geoid", "vintage", _parse_signed("intptlon").alias("lon"),
+def tract_point_district(spark: SparkSession, root: str, vintage: int | None = None) -> DataFrame:
+    """For every tract (of one vintage, or all) and every plan, the district holding its internal point (EPSG:3081)."""
+    t = tracts_of(spark, root, vintage).select("tract_fid", "geoid", "vintage", _parse_signed("intptlon").alias("lon"),
                                    _parse_signed("intptlat").alias("lat"))
     x, y = lcc_forward_sql("lon", "lat")
     pts = t.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(

@@ -34,6 +34,7 @@ CASES = [
     (E.incumbent_share, E.INCUMBENT_SHARE_SQL),
     (E.congressional_district_results, E.CONGRESSIONAL_DISTRICT_RESULTS_SQL),
     (E.correction_audit, E.CORRECTION_AUDIT_SQL),
+    (E.count_progress, E.COUNT_PROGRESS_SQL),
     (R.returns_ingest, R.RETURNS_INGEST_SQL),
     (R.returns_upsert, R.RETURNS_UPSERT_SQL),
     (Q.unmatched_precincts, Q.UNMATCHED_PRECINCTS_SQL),
