@@ -70,7 +70,8 @@ def repair_crossings(ranked: DataFrame, threshold: DataFrame, by: list[str] | No
     ``ranked`` is (shard, arc_id, points, importance) and ``threshold`` one
     row per ``by`` group (default shard), as for ``simplify_arcs``.  Returns
     ``(arcs, passes)``: arcs as (shard, arc_id, points, restored) and one row
-    per pass with the number of crossings found and of segments repaired.
+    per pass with the number of crossings found, of segments repaired and of
+    crossings left after it.
     """
     by = by or ["shard"]
     spark = ranked.sparkSession
@@ -78,24 +79,27 @@ def repair_crossings(ranked: DataFrame, threshold: DataFrame, by: list[str] | No
         *KEY, "points", "importance", F.col("threshold").cast("double").alias("threshold"),
         F.array().cast("array<int>").alias("forced"))
     arcs = cut_lineage(arcs.repartition(*KEY))
-    cell = None
+    segs = cut_lineage(kept_segments(arcs))
+    # Grid cells are sized from the first segments; restored vertices only shorten them.
+    cell = 2 * mean_segment_size(segs) or 1.0
+    hits = cut_lineage(crossings(segs, cell))
+    found = hits.count()
     log = []
     for n in range(1, max_passes + 1):
-        segs = cut_lineage(kept_segments(arcs))
-        if cell is None:
-            # Grid cells are sized from the first pass; restored vertices only shorten segments.
-            cell = 2 * mean_segment_size(segs) or 1.0
-        hits = cut_lineage(crossings(segs, cell))
         fix = _fixable(hits)
-        found, fixable = hits.count(), fix.count()
-        log.append((n, found, fixable))
+        fixable = fix.count()
         if fixable == 0:
+            log.append((n, found, 0, found))
             break
         per_arc = fix.groupBy(*KEY).agg(F.collect_list(F.struct("i0", "i1")).alias("fix"))
         added = F.expr(f"array_union(forced, coalesce(transform(fix, f -> {_BEST}), array()))")
         arcs = cut_lineage(arcs.join(per_arc, KEY, "left").select(
             *KEY, "points", "importance", "threshold", F.array_sort(added).alias("forced")))
+        hits = cut_lineage(crossings(kept_segments(arcs), cell))
+        left = hits.count()
+        log.append((n, found, fixable, left))
+        found = left
     out = arcs.select(*KEY, F.expr(f"transform({KEPT}, i -> points[i])").alias("points"),
                       F.size("forced").alias("restored"))
-    passes = spark.createDataFrame(log, "pass int, crossings long, repaired long")
+    passes = spark.createDataFrame(log, "pass int, crossings long, repaired long, left long")
     return out, passes

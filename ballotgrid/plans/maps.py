@@ -9,6 +9,8 @@ document per shard.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,14 @@ from .overlays import precinct_results, tract_share_features
 # Share of removable vertices kept: 5% for plans and counties, 2% for tracts and precincts.
 RETAIN = {"district_plans": 0.05, "county_shapes": 0.05, "tract_shapes": 0.02, "vtd_shapes": 0.02}
 
+# Narrow channels, whose banks lie so close that simplification makes them cross, need the repair most.
+REPAIRED = RETAIN | {"channel_shapes": 0.05}
+
 
-def layer_shards(spark: SparkSession, root: str) -> DataFrame:
-    """(layer, shard, fid, geometry) of all four layers: plans by plan, tracts by vintage, others whole."""
+def layer_shards(spark: SparkSession, root: str, names: Iterable[str] = tuple(RETAIN)) -> DataFrame:
+    """(layer, shard, fid, geometry) of the named layers: plans by plan, tracts by vintage, others whole."""
     parts = []
-    for name in RETAIN:
+    for name in names:
         df = read_table(spark, root, name)
         shard = {"district_plans": F.col("plan"), "tract_shapes": F.concat(F.lit("tracts_"), F.col("vintage"))}.get(
             name, F.lit(name))
@@ -94,20 +99,23 @@ def crossing_repair(spark: SparkSession, root: str, max_passes: int = 10) -> Dat
     """Simplified arcs of every layer shard with removed vertices restored where borders would cross.
 
     One row per arc: vertex counts of the plain simplification and after the
-    repair, how many vertices were restored, the passes the layer needed, and
-    the repaired points.
+    repair, how many vertices were restored, the passes over the layer, the
+    crossings found at first and left at the end in the layer, and the repaired
+    points.
     """
-    layer = layer_shards(spark, root)
+    layer = layer_shards(spark, root, REPAIRED)
     out = []
-    for name, retain in RETAIN.items():
+    for name, retain in REPAIRED.items():
         ranked, _ = _ranked(layer.where(F.col("layer") == name), name == "tract_shapes")
         thr = retain_threshold(ranked, retain, ["shard"])
         plain = simplify_arcs(ranked, thr, ["shard"]).select("shard", "arc_id", F.size("points").alias("points_simplified"))
         arcs, passes = repair_crossings(ranked, thr, ["shard"], max_passes)
-        n_passes = passes.agg(F.max("pass").alias("passes"))
-        out.append(arcs.join(plain, ["shard", "arc_id"]).crossJoin(F.broadcast(n_passes)).select(
+        log = passes.orderBy("pass").collect()
+        out.append(arcs.join(plain, ["shard", "arc_id"]).select(
             F.lit(name).alias("layer"), "shard", "arc_id", "points_simplified",
-            F.size("points").alias("points_repaired"), "restored", "passes", "points"))
+            F.size("points").alias("points_repaired"), "restored",
+            F.lit(len(log)).alias("passes"), F.lit(log[0]["crossings"]).alias("crossings_found"),
+            F.lit(log[-1]["left"]).alias("crossings_left"), "points"))
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)

@@ -10,12 +10,16 @@ beforehand, because the attribute table needs them in its header.
 
 Reading: ``spark.read.format("shapefile")`` lists ``.shp`` files and splits
 each into record ranges through its ``.shx`` index, one input partition per
-range.  Layouts follow the published ESRI shapefile and dBase III formats.
+range.  ``read_sets`` reads sets that a table holds as bytes.  Layouts follow
+the published ESRI shapefile and dBase III formats.
 """
 
 from __future__ import annotations
 
+import contextlib
 import glob
+import io
+import itertools
 import os
 import struct
 import sys
@@ -37,6 +41,7 @@ from ..functions.geometry import (
     LCC_PARALLEL_1,
     LCC_PARALLEL_2,
 )
+from .tables import GEOMETRY, read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,10 +63,12 @@ PRJ = {
 
 
 def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path for Python file access; other paths are returned unchanged."""
+    """A ``file:`` URI as a plain path for Python file access. Object stores and HDFS have no such path."""
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):
             return path[len(prefix):]
+    if "://" in path:
+        raise ValueError(f"shapefiles need a mounted folder that all executors share, not {path}")
     return path
 
 
@@ -216,12 +223,14 @@ def export_shapefiles(layer: DataFrame, out: str, shard: str = "shard", crs: str
     """Writes one shapefile set per shard value under ``out/<shard>/`` and returns a manifest.
 
     ``layer`` holds ``shard``, ``geometry`` and attribute columns; attribute
-    names are cut to ten characters and made unique.  ``out`` must be a new
-    folder that every executor can write (a shared or mounted file system); a
-    shard folder that already exists is left as it is, which makes retried
-    tasks harmless.
+    names are cut to ten characters and made unique.  ``out`` must be a new or
+    empty folder that every executor can write (a shared or mounted file
+    system), as an older export would stay in place: a retried task keeps the
+    shards that its first attempt completed.
     """
     out = local_path(out)
+    if os.path.isdir(out) and os.listdir(out):
+        raise FileExistsError(f"{out} already holds files; export to a new folder")
     attrs = [c for c in layer.columns if c not in (shard, "geometry")]
     text = [f.name for f in layer.schema.fields if f.name in attrs and isinstance(f.dataType, T.StringType)]
     widths: dict[str, int] = {}
@@ -261,17 +270,12 @@ def _manifest(shard, path, n, size):
 # --------------------------------------------------------------------------- reading
 
 
-def _dbf_fields(path: str):
-    with open(path, "rb") as f:
-        head = f.read(32)
-        n, head_len, rec_len = struct.unpack("<IHH", head[4:12])
-        fields = []
-        while True:
-            d = f.read(32)
-            if not d or d[0] == 0x0D:
-                break
-            name = d[:11].split(b"\0")[0].decode("ascii", "replace")
-            fields.append((name, chr(d[11]), d[16], d[17]))
+def _dbf_fields(file):
+    """(records, header length, record length, [(name, type, width, decimals)]) of an open attribute table."""
+    n, head_len, rec_len = struct.unpack("<IHH", file.read(32)[4:12])
+    fields = []
+    while (d := file.read(32)) and d[0] != 0x0D:
+        fields.append((d[:11].split(b"\0")[0].decode("ascii", "replace"), chr(d[11]), d[16], d[17]))
     return n, head_len, rec_len, fields
 
 
@@ -283,8 +287,8 @@ def _spark_type(typ: str, dec: int) -> T.DataType:
     return T.StringType()
 
 
-def _parse_cell(raw: bytes, typ: str, dec: int):
-    s = raw.decode("utf-8", "replace").strip()
+def _parse_cell(raw: bytes, typ: str, dec: int, encoding: str = "utf-8"):
+    s = raw.decode(encoding, "replace").strip()
     if typ in "NF":
         if not s or set(s) <= {"*"}:
             return None
@@ -295,27 +299,112 @@ def _parse_cell(raw: bytes, typ: str, dec: int):
     return s or None
 
 
+def _inside(ring: np.ndarray, shell: np.ndarray) -> bool:
+    """Whether a ring that does not cross the shell lies in it, by the middles of three of its edges: rings may touch."""
+    x1, y1, x2, y2 = shell[:-1, 0], shell[:-1, 1], shell[1:, 0], shell[1:, 1]
+    votes = 0
+    for k in np.linspace(0, len(ring) - 2, 3).astype(int):
+        x, y = (ring[k] + ring[k + 1]) / 2
+        spans = (y1 > y) != (y2 > y)
+        at = x1[spans] + (y - y1[spans]) * (x2[spans] - x1[spans]) / (y2[spans] - y1[spans])
+        votes += int(np.count_nonzero(at > x) % 2)
+    return votes >= 2
+
+
 def _rings_to_parts(rings):
-    """Clockwise rings start parts; counter-clockwise rings are holes of the part before them."""
-    parts = []
-    for r in rings:
-        ring = [{"x": float(a), "y": float(b)} for a, b in r]
-        if _signed_area(r) <= 0 or not parts:
-            parts.append([ring])
-        else:
-            parts[-1].append(ring)
-    return parts
+    """Clockwise rings start parts; others are holes of the smallest part around them, whatever the order of the rings.
+
+    A ring in no part starts one of its own.
+    """
+    rings = [r for r in rings if len(r) > 1]
+    areas = [_signed_area(r) for r in rings]
+    shells = sorted((k for k, a in enumerate(areas) if a <= 0), key=lambda k: -areas[k])
+    inner: dict[int, list[int]] = {k: [] for k in range(len(rings)) if areas[k] <= 0}
+    for k, area in enumerate(areas):
+        if area > 0:
+            around = next((s for s in shells if -areas[s] >= area and _inside(rings[k], rings[s])), None)
+            if around is None:
+                inner[k] = []
+            else:
+                inner[around].append(k)
+    return [[[{"x": float(x), "y": float(y)} for x, y in rings[k]] for k in (shell, *inner[shell])] for shell in sorted(inner)]
+
+
+def _polygon(body: bytes):
+    """The parts of one shape record; null for a null shape."""
+    if len(body) < 44 or struct.unpack("<i", body[:4])[0] not in (5, 15, 25):
+        return None
+    n_parts, n_points = struct.unpack("<ii", body[36:44])
+    starts = [*struct.unpack(f"<{n_parts}i", body[44:44 + 4 * n_parts]), n_points]
+    points = np.frombuffer(body, dtype="<f8", count=2 * n_points, offset=44 + 4 * n_parts).reshape(-1, 2)
+    return _rings_to_parts([points[a:b] for a, b in zip(starts, starts[1:])])
 
 
-def _crs_of(prj_path: str) -> str | None:
-    if not os.path.exists(prj_path):
+def _attributes(raw: bytes, fields, encoding: str = "utf-8") -> dict:
+    values, at = {}, 1
+    for name, typ, width, dec in fields:
+        values[name] = _parse_cell(raw[at:at + width], typ, dec, encoding)
+        at += width
+    return values
+
+
+def _crs_of(text: str | None) -> str | None:
+    """The coordinate system that a projection file describes; null without a file."""
+    if not text:
         return None
-    text = open(prj_path).read()
     if "Lambert" in text:
         return "EPSG:3081"
-    if "WGS_1984" in text:
-        return "EPSG:4326"
-    return "EPSG:4269"
+    return "EPSG:4326" if "WGS_1984" in text else "EPSG:4269"
+
+
+def _text_of(path: str) -> str | None:
+    if not os.path.exists(path):
+        return None
+    with open(path) as f:
+        return f.read()
+
+
+SHAPES = T.StructType([
+    T.StructField("set_id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("record", T.LongType()),
+    T.StructField("crs", T.StringType()), T.StructField("geometry", GEOMETRY),
+    T.StructField("attributes", T.MapType(T.StringType(), T.StringType()))])
+
+
+def read_sets(sets: DataFrame, shapes_per_batch: int = 1000) -> DataFrame:
+    """All shapes of shapefile sets held as bytes (set_id, name, shp, shx, dbf, prj, cpg), one row each.
+
+    Sets differ in their columns, so attributes are a map from column name to text. Null shapes have a null geometry;
+    sets without an attribute table have null attributes, those without a projection file a null crs. Deleted records
+    are left out.
+    """
+    def shapes(row):
+        index = np.frombuffer(row["shx"] or b"", dtype=">i4")[25:].reshape(-1, 2)
+        dbf = row["dbf"]
+        n, head_len, rec_len, fields = _dbf_fields(io.BytesIO(dbf)) if dbf else (0, 0, 0, [])
+        encoding = "utf-8" if b"UTF-8" in (row["cpg"] or b"").upper() else "iso-8859-1"
+        crs = _crs_of((row["prj"] or b"").decode("ascii", "replace"))
+        for record, (offset, words) in enumerate(index.tolist()):
+            attributes = None
+            if record < n:
+                raw = dbf[head_len + record * rec_len:head_len + (record + 1) * rec_len]
+                if raw[:1] == b"*":
+                    continue
+                attributes = [(k, None if v is None else str(v)) for k, v in _attributes(raw, fields, encoding).items()]
+            body = row["shp"][offset * 2 + 8:offset * 2 + 8 + words * 2]
+            yield {"set_id": row["set_id"], "name": row["name"], "record": record, "crs": crs,
+                   "geometry": _polygon(body), "attributes": attributes}
+
+    def read(batches):
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        schema = to_arrow_schema(SHAPES)
+        rows = (shape for batch in batches for k in range(batch.num_rows)
+                for shape in shapes(batch.slice(k, 1).to_pylist()[0]))
+        while some := list(itertools.islice(rows, shapes_per_batch)):
+            yield pa.RecordBatch.from_pylist(some, schema=schema)
+
+    return sets.select("set_id", "name", "shp", "shx", "dbf", "prj", "cpg").mapInArrow(read, SHAPES)
 
 
 try:
@@ -356,7 +445,8 @@ if DataSource is not None:
                           T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])))))]
             stems = self._stems()
             if stems and os.path.exists(stems[0] + ".dbf"):
-                _, _, _, dbf = _dbf_fields(stems[0] + ".dbf")
+                with open(stems[0] + ".dbf", "rb") as f:
+                    _, _, _, dbf = _dbf_fields(f)
                 fields += [T.StructField(n, _spark_type(t, d)) for n, t, _, d in dbf]
             return T.StructType(fields)
 
@@ -377,36 +467,26 @@ if DataSource is not None:
 
         def read(self, partition):
             stem = partition.stem
-            crs = _crs_of(stem + ".prj")
+            crs = _crs_of(_text_of(stem + ".prj"))
             names = [f.name for f in self.schema.fields[4:]]
             with open(stem + ".shx", "rb") as shx:
                 shx.seek(100 + 8 * partition.start)
                 index = [struct.unpack(">ii", shx.read(8)) for _ in range(partition.stop - partition.start)]
-            dbf_n, head_len, rec_len, dbf = _dbf_fields(stem + ".dbf") if os.path.exists(stem + ".dbf") \
-                else (0, 0, 0, [])
-            with open(stem + ".shp", "rb") as shp, open(stem + ".dbf", "rb") as dbf_f:
-                for k, (offset, words) in enumerate(index):
-                    rec = partition.start + k
-                    shp.seek(offset * 2 + 8)
-                    body = shp.read(words * 2)
-                    geom = None
-                    if len(body) >= 44 and struct.unpack("<i", body[:4])[0] in (5, 15, 25):
-                        n_parts, n_points = struct.unpack("<ii", body[36:44])
-                        starts = list(struct.unpack(f"<{n_parts}i", body[44:44 + 4 * n_parts])) + [n_points]
-                        pts = np.frombuffer(body[44 + 4 * n_parts:44 + 4 * n_parts + 16 * n_points],
-                                            dtype="<f8").reshape(-1, 2)
-                        geom = _rings_to_parts([pts[starts[i]:starts[i + 1]] for i in range(n_parts)])
-                    attrs = {}
-                    if dbf and rec < dbf_n:
-                        dbf_f.seek(head_len + rec * rec_len)
-                        raw = dbf_f.read(rec_len)
+            with contextlib.ExitStack() as files:
+                shp = files.enter_context(open(stem + ".shp", "rb"))
+                dbf = files.enter_context(open(stem + ".dbf", "rb")) if os.path.exists(stem + ".dbf") else None
+                n, head_len, rec_len, fields = _dbf_fields(dbf) if dbf else (0, 0, 0, [])
+                for record, (offset, words) in enumerate(index, partition.start):
+                    attributes = {}
+                    if record < n:
+                        dbf.seek(head_len + record * rec_len)
+                        raw = dbf.read(rec_len)
                         if raw[:1] == b"*":
                             continue
-                        pos = 1
-                        for name, typ, width, dec in dbf:
-                            attrs[name] = _parse_cell(raw[pos:pos + width], typ, dec)
-                            pos += width
-                    yield (os.path.basename(stem), rec, crs, geom, *[attrs.get(n) for n in names])
+                        attributes = _attributes(raw, fields)
+                    shp.seek(offset * 2 + 8)
+                    yield (os.path.basename(stem), record, crs, _polygon(shp.read(words * 2)),
+                           *[attributes.get(c) for c in names])
 
 
 def register_shapefile_source(spark) -> None:
@@ -423,3 +503,8 @@ def read_layers(spark, path: str, records_per_split: int = 10000) -> DataFrame:
     """
     register_shapefile_source(spark)
     return spark.read.format("shapefile").option("records_per_split", str(records_per_split)).load(path)
+
+
+def shapefile_ingest(spark, root: str) -> DataFrame:
+    """Every shape of the collected shapefile sets as one layer table."""
+    return read_sets(read_table(spark, root, "shapefile_sets"))

@@ -103,6 +103,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("crs", T.StringType()),
         ("geometry", GEOMETRY),
     ]),
+    "channel_shapes": _struct([
+        ("fid", T.LongType()),
+        ("kind", T.StringType()),
+        ("crs", T.StringType()),
+        ("geometry", GEOMETRY),
+    ]),
+    "shapefile_sets": _struct(
+        [("set_id", T.LongType()), ("name", T.StringType())]
+        + [(c, T.BinaryType()) for c in ("shp", "shx", "dbf", "prj", "cpg")]
+    ),
     "county_population": _struct([("line", T.StringType())]),
     "census_dictionary": _struct([
         ("table_id", T.StringType()),

@@ -78,11 +78,11 @@ def test_repair_removes_new_crossings_only(spark):
 
     assert rows["e"]["restored"] == 2 and len(rows["e"]["points"]) == 4
     log = [tuple(r) for r in passes.orderBy("pass").collect()]
-    assert log == [(1, 3, 2), (2, 2, 1), (3, 1, 0)]
+    assert log == [(1, 3, 2, 2), (2, 2, 1, 1), (3, 1, 0, 1)]
 
 
 def test_pass_limit_is_kept(spark):
     ranked = spark.createDataFrame(ROWS, RANKED)
     thr = spark.createDataFrame([("s", 2.0), ("t", 3.0)], "shard string, threshold double")
     _, passes = repair_crossings(ranked, thr, ["shard"], max_passes=1)
-    assert passes.count() == 1
+    assert [tuple(r) for r in passes.collect()] == [(1, 3, 2, 2)]
