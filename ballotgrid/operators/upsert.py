@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
 from ..sources.tables import SCHEMAS
 from .returns import RESULT_KEY, current_reports
 
@@ -43,39 +42,65 @@ def current_results(rows: DataFrame) -> DataFrame:
 
 
 class CurrentResultsTable:
-    """A Parquet table, partitioned by election year, that raw return batches are merged into.
+    """A Parquet table, by election year, that raw return batches are merged into.
 
-    Only the election years present in a batch are rewritten (dynamic partition
-    overwrite), so a county report touches one year's partition.
+    Every merge writes the years of its batch to a new folder. A year's rows are those in the newest folder that a
+    finished merge wrote it to, so a merge that fails on the way changes nothing and can be repeated. One writer at a
+    time. Folders that this object wrote itself are removed once later merges have replaced all their years: read what
+    ``state`` and ``current`` return before the next merge.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(conf)
-        return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-    def state(self) -> DataFrame:
+        self.written: list[str] = []
+
+    def _hadoop(self, path: str):
+        """The file system of a path and the path as it knows it."""
+        at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), at
+
+    def _names(self, path: str) -> list[str]:
+        fs, at = self._hadoop(path)
+        return sorted(f.getPath().getName() for f in fs.listStatus(at)) if fs.exists(at) else []
+
+    def _years(self) -> dict[str, str]:
+        """Merge folder of each year's partition."""
+        newest: dict[str, str] = {}
+        for merge in self._names(self.path):
+            names = self._names(f"{self.path}/{merge}")
+            if "_SUCCESS" in names:
+                newest |= {name: merge for name in names if name.startswith("election_year=")}
+        return newest
+
+    def state(self, years: list[int] | None = None) -> DataFrame:
+        """The latest raw rows of all results, or of those of some years."""
         schema = SCHEMAS["vote_returns"]
-        if not self.exists():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.fieldNames())
+        rows = self.spark.createDataFrame([], schema)
+        wanted = None if years is None else {f"election_year={y}" for y in years}
+        newest = {name: merge for name, merge in self._years().items() if wanted is None or name in wanted}
+        for merge in sorted(set(newest.values())):
+            folder = f"{self.path}/{merge}"
+            parts = [f"{folder}/{name}" for name, m in newest.items() if m == merge]
+            rows = rows.unionByName(self.spark.read.schema(schema).option("basePath", folder).parquet(*parts))
+        return rows
 
     def merge(self, batch: DataFrame) -> None:
         cols = SCHEMAS["vote_returns"].fieldNames()
         batch = batch.select(*cols)
         years = [r[0] for r in batch.select("election_year").distinct().collect()]
-        old = self.state().where(F.col("election_year").isin(years)) if years else self.state().limit(0)
-        merged = latest_rows(old.unionByName(batch)).select(*cols)
-        # The new state is materialised before the old partitions are replaced.
-        merged = cut_lineage(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("election_year").parquet(self.path))
+        if not years:
+            return
+        merges = self._names(self.path)
+        name = f"merge-{int(merges[-1].split('-')[1]) + 1 if merges else 0:010d}"
+        latest_rows(self.state(years).unionByName(batch)).select(*cols).write.partitionBy("election_year").parquet(
+            f"{self.path}/{name}")
+        self.written.append(name)
+        in_use = set(self._years().values())
+        for old in [m for m in self.written if m not in in_use]:
+            fs, at = self._hadoop(f"{self.path}/{old}")
+            fs.delete(at, True)
+            self.written.remove(old)
 
     def current(self) -> DataFrame:
         return collapse_current(self.state())

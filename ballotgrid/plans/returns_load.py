@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import strip_zeros
-from ..operators.upsert import CurrentResultsTable, current_results
-from ..session import ensure_checkpoint_dir
+from ..operators.upsert import current_results
 from ..sources.tables import SCHEMAS, read_table
 
 RETURN_COLUMNS = SCHEMAS["vote_returns"].fieldNames()
@@ -70,14 +68,6 @@ def returns_upsert(spark: SparkSession, root: str) -> DataFrame:
     return current_results(read_table(spark, root, "vote_returns"))
 
 
-def upsert_into(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Merges the returns into a persistent keyed table and returns its current view."""
-    table_path = table_path or os.path.join(ensure_checkpoint_dir(spark), f"current-results-{uuid.uuid4().hex}")
-    table = CurrentResultsTable(spark, table_path)
-    table.merge(read_table(spark, root, "vote_returns"))
-    return table.current()
-
-
 # DuckDB reference for the valid rows.
 RETURNS_INGEST_SQL = """
 SELECT election_year, report_ts, upper(trim(county)) AS county, fips, vtd, cntyvtd, trim(office) AS office,

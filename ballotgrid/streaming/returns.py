@@ -14,7 +14,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.returns import filter_contest, tally, with_percents
 from ..operators.upsert import CurrentResultsTable
@@ -65,7 +64,7 @@ def run_current_results_stream(spark: SparkSession, source: str, work: str, tall
             years = [r[0] for r in batch.select("election_year").distinct().collect()]
             if years:
                 # The rows of the table, not its one row per result: tied rows may name different parties.
-                cur = filter_contest(table.state().where(F.col("election_year").isin(years)), tally_office)
+                cur = filter_contest(table.state(years), tally_office)
                 out = with_percents(tally(cur, ["election_year", "cntyvtd"])).select(*SHARE_COLUMNS)
                 (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("election_year").parquet(tallies))
