@@ -61,7 +61,9 @@ def all_contest_results(spark: SparkSession, root: str, out: str | None = None)
     """Precinct results of every contest, stored by election year and office."""
     # Not read back: a partition cannot tell an empty office from a missing one.
     results = cut_lineage(elections.all_contest_results(spark, root))
-    write_parts(results.repartition("election_year", "office"), target(spark, out, "contests"), "election_year", "office")
+    # A fixed number of tasks: each contest is a file of its own, and small results would all be written by one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_parts(results.repartition(tasks, "election_year", "office"), target(spark, out, "contests"), "election_year", "office")
     return results
 
 
