@@ -208,8 +208,8 @@ def boundary_maps(spark: SparkSession, root: str) -> DataFrame:
 def county_outline(spark: SparkSession, root: str, text: str = "BRAXMORE") -> DataFrame:
     """The counties named within ``text``, cut from the whole county layer simplified to 5% and in WGS84.
 
-    The simplification threshold and the quantization grid come from the whole
-    layer; the name filter is applied afterwards.
+    The simplification threshold and the size of the quantization cells come from
+    the whole layer; the map's corner is that of the counties it holds.
     """
     counties = read_table(spark, root, "county_shapes")
     feats = counties.select(F.lit("county").alias("shard"), "fid", "geometry")

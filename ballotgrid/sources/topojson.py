@@ -20,12 +20,13 @@ def topojson_lines(arcs: DataFrame, ring_arcs: DataFrame, features: DataFrame, o
     ``arcs`` (shard, arc_id, points) are the final arcs; ``ring_arcs`` the ring
     references; ``features`` (shard, fid, properties struct).  Rings that have
     fewer than four points after simplification are left out, and so are parts
-    whose shell is gone.  ``quantize_by`` may give the arcs whose transform is
-    used (for a map cut from a larger layer).
+    whose shell is gone.  ``quantize_by`` may give the arcs whose cell size is
+    used (for a map cut from a larger layer); the corner is always the map's own.
     """
     delta, tr = quantize_arcs(arcs)
     if quantize_by is not None:
-        _, tr = quantize_arcs(quantize_by)
+        _, whole = quantize_arcs(quantize_by)
+        tr = tr.drop("sx", "sy").join(whole.select("shard", "sx", "sy"), "shard")
         delta = _requantize(arcs, tr)
     idx = delta.withColumn("_i", F.row_number().over(Window.partitionBy("shard").orderBy("arc_id")) - 1)
 
