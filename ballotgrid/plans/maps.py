@@ -191,20 +191,29 @@ def topojson_export(spark: SparkSession, root: str) -> DataFrame:
     return res
 
 
-def boundary_maps(spark: SparkSession, root: str) -> DataFrame:
-    """Every plan and the county layer simplified to 5%, converted to WGS84, as one TopoJSON map each."""
-    plans = read_table(spark, root, "district_plans")
-    counties = read_table(spark, root, "county_shapes")
+def _boundaries(spark: SparkSession, root: str) -> list[tuple[str, DataFrame, DataFrame, DataFrame]]:
+    """Object name, features, and arcs simplified to 5% in degrees with their rings: of all plans, and of the counties."""
     out = []
-    for df, shard, name in ((plans, F.col("plan"), "districts"), (counties, F.lit("counties"), "counties")):
-        feats = df.select(shard.alias("shard"), "fid", "geometry")
+    for table, shard, name in (("district_plans", F.col("plan"), "districts"), ("county_shapes", F.lit("counties"), "counties")):
+        feats = read_table(spark, root, table).withColumn("shard", shard)
         arcs, ring_arcs, _ = simplified_layer(feats, 0.05)
-        cols = [c for c in df.columns if c not in ("geometry", "crs")]
-        props = df.select(shard.alias("shard"), "fid", F.struct(*cols).alias("properties"))
-        out.append(topojson_lines(_to_degrees(arcs), ring_arcs, props, name))
+        out.append((name, feats, _to_degrees(arcs), ring_arcs))
+    return out
+
+
+def _boundary_lines(boundaries: list[tuple[str, DataFrame, DataFrame, DataFrame]]) -> DataFrame:
+    out = []
+    for name, feats, arcs, ring_arcs in boundaries:
+        cols = [c for c in feats.columns if c not in ("shard", "geometry", "crs")]
+        out.append(topojson_lines(arcs, ring_arcs, _props(feats, cols), name))
     return out[0].unionByName(out[1])
 
 
+def boundary_maps(spark: SparkSession, root: str) -> DataFrame:
+    """Every plan and the county layer simplified to 5%, converted to WGS84, as one TopoJSON map each."""
+    return _boundary_lines(_boundaries(spark, root))
+
+
 def county_outline(spark: SparkSession, root: str, text: str = "BRAXMORE") -> DataFrame:
     """The counties named within ``text``, cut from the whole county layer simplified to 5% and in WGS84.
 
@@ -275,23 +284,24 @@ def shapefile_export(spark: SparkSession, root: str, out: str | None = None) ->
             .unionByName(export_shapefiles(counties, out, crs="EPSG:3081")))
 
 
-def publish_boundary_maps(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Writes the boundary maps in both formats: TopoJSON under ``out/topojson`` and, rebuilt from the
-    same simplified arcs, shapefile sets under ``out/shapefiles``.  Returns the shapefile manifest."""
+def publish_boundary_maps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the boundary maps in both formats from one simplification and returns the TopoJSON lines.
+
+    Documents go to ``out/topojson``, shapefile sets to ``out/shapefiles`` and their manifest to ``out/manifest``.
+    ``out`` must be new; without it a new folder under the session's checkpoint folder is used.
+    """
     import os
 
     from ..sources.shapefile import export_shapefiles
     from ..sources.topojson import write_topojson
 
-    write_topojson(boundary_maps(spark, root), os.path.join(out, "topojson"))
-    plans = read_table(spark, root, "district_plans")
-    counties = read_table(spark, root, "county_shapes")
+    out = out or _checkpoint_folder(spark, "boundaries")
+    boundaries = _boundaries(spark, root)
+    lines = cut_lineage(_boundary_lines(boundaries))
+    write_topojson(lines, os.path.join(out, "topojson"))
     manifests = []
-    for df, shard in ((plans, F.col("plan")), (counties, F.lit("counties"))):
-        feats = df.select(shard.alias("shard"), "fid", "geometry")
-        arcs, ring_arcs, _ = simplified_layer(feats, 0.05)
-        polys = assemble_polygons(_to_degrees(arcs), ring_arcs, feats)
-        attrs = df.withColumn("shard", shard).drop("geometry", "crs")
-        manifests.append(export_shapefiles(attrs.join(polys, ["shard", "fid"]), os.path.join(out, "shapefiles"),
-                                           crs="EPSG:4326"))
-    return manifests[0].unionByName(manifests[1])
+    for _, feats, arcs, ring_arcs in boundaries:
+        shapes = feats.drop("geometry", "crs").join(assemble_polygons(arcs, ring_arcs, feats), ["shard", "fid"])
+        manifests.append(export_shapefiles(shapes, os.path.join(out, "shapefiles"), crs="EPSG:4326"))
+    manifests[0].unionByName(manifests[1]).write.parquet(os.path.join(out, "manifest"))
+    return lines

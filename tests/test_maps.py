@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 from collections import Counter
 
@@ -45,8 +46,13 @@ def points(document):
 
 
 @pytest.fixture(scope="module")
-def boundaries(spark):
-    return documents(maps.boundary_maps(spark, data_dir("sf0.001")))
+def folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("maps") / "boundaries")
+
+
+@pytest.fixture(scope="module")
+def boundaries(spark, folder):
+    return documents(maps.publish_boundary_maps(spark, data_dir("sf0.001"), folder))
 
 
 def test_boundary_maps_hold_every_feature_in_degrees(spark, boundaries):
@@ -58,6 +64,16 @@ def test_boundary_maps_hold_every_feature_in_degrees(spark, boundaries):
         assert all(-180 <= x <= 180 and -90 <= y <= 90 for arc in points(document) for x, y in arc)
 
 
+def test_boundaries_are_stored_in_both_formats(spark, folder, boundaries):
+    stored = {r.shard: r.features for r in spark.read.parquet(f"{folder}/manifest").collect()}
+    assert stored == {s: sum(len(o["geometries"]) for o in d["objects"].values()) for s, d in boundaries.items()}
+    for shard, document in boundaries.items():
+        (path,) = glob.glob(f"{folder}/topojson/shard={shard}/*.txt")
+        with open(path) as f:
+            assert json.load(f) == document
+        assert glob.glob(f"{folder}/shapefiles/{shard}/*.shp")
+
+
 def test_borders_between_counties_are_stored_once(boundaries):
     uses = arc_uses(boundaries["counties"])
     assert set(uses.values()) <= {1, 2} and 2 in uses.values()
