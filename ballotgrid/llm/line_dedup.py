@@ -8,6 +8,8 @@ shuffled for the counts.  All of it is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ def ascii_lower(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
-def drop_shared_lines(documents: DataFrame, min_length: int = 40, min_documents: int = 5) -> DataFrame:
-    """(doc_id, text, n_lines, n_dropped): every document without the lines that others hold too.
+def drop_shared_lines(documents: DataFrame, min_length: int = 40, min_documents: int = 5,
+                      carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, text, n_lines, n_dropped, and the carried columns): every document without the lines that others hold too.
 
     A line's key is the line without blanks at its ends and with A-Z in lower
     case.  A key of at least ``min_length`` characters found in at least
@@ -35,9 +38,10 @@ def drop_shared_lines(documents: DataFrame, min_length: int = 40, min_documents:
 
     A null or empty text is one empty line.  Rows that repeat a doc_id count as
     one document and keep their own texts; rows with a null id are together one
-    document, smaller than all others.  Other columns are not read.
+    document, smaller than all others.  Columns not named in ``carried`` are not read.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
+                             F.struct(F.lit(0).alias("_"), *carried).alias("others"))
     # The hash of the text tells rows with the same id apart.
     texts = texts.withColumn("row", F.xxhash64("text"))
     lines = texts.select("doc_id", "row", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
@@ -60,9 +64,10 @@ def drop_shared_lines(documents: DataFrame, min_length: int = 40, min_documents:
         F.when(F.col("gone").isNull(), F.col("t.text")).otherwise(F.array_join(F.transform(
             F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("gone")),
             lambda at: F.get(all_lines, at)), "\n")).alias("kept")))
-    return both.select(F.col("t.doc_id").alias("doc_id"), F.element_at(parts, 1).alias("p"), "gone").select(
+    return both.select(F.col("t.doc_id").alias("doc_id"), F.element_at(parts, 1).alias("p"), "gone", "others").select(
         "doc_id", F.col("p.kept").alias("text"), F.col("p.n").cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
+        *(F.col("others")[c].alias(c) for c in carried))
 
 
 def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:
