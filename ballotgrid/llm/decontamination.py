@@ -96,6 +96,12 @@ class ItemIndex:
         ones = sums[width:] - sums[:-width] > 1e-9
         return np.packbits(ones, axis=1, bitorder="little").view("<u8").ravel()
 
+    def _close(self, value: np.uint64) -> np.ndarray:
+        """Which items have a fingerprint within the radius."""
+        block_values = (int(value) >> 8 * b & 255 for b in range(BLOCKS))
+        close = np.logical_or.reduce([self.near[b, v] for b, v in enumerate(block_values)])
+        return close & (np.bitwise_count(self.prints ^ value) <= self.radius)
+
     def _starts(self, run: list[str], n_words: int) -> dict[int, np.ndarray]:
         """For each item length, where windows start that share a shingle with an item of that length.
 
@@ -128,15 +134,20 @@ class ItemIndex:
                     first, end = int(group[0]), int(group[-1]) + width
                     prints = self._prints(self._signs(run[first:end]), width)
                     for offset, value in enumerate(prints):
-                        block_values = (int(value) >> 8 * b & 255 for b in range(BLOCKS))
-                        close = np.logical_or.reduce([self.near[b, v] for b, v in enumerate(block_values)])
-                        close &= (self.lengths == length) & (np.bitwise_count(self.prints ^ value) <= self.radius)
-                        for item in np.flatnonzero(close):
+                        for item in np.flatnonzero(self._close(value) & (self.lengths == length)):
                             start = first + offset
                             score = weighted_similarity(Counter(run[start:start + width]), self.bags[item],
                                                         self.weight, self.default)
                             if score >= self.threshold and score > best.get(item, (0.0,))[0]:
                                 best[item] = score, places[start][0], places[start + length - 1][1]
+        # A text shorter than an item may be most of it, and is one window.
+        longer = self.lengths > len(words)
+        if longer.any() and len(words) >= self.size:
+            run = shingles(words, self.size)
+            for item in np.flatnonzero(self._close(self._prints(self._signs(run), len(run))[0]) & longer):
+                score = weighted_similarity(Counter(run), self.bags[item], self.weight, self.default)
+                if score >= self.threshold:
+                    best[item] = score, places[0][0], places[-1][1]
         for item, (score, a, b) in best.items():
             yield self.items[item][0], a, b, score
 
@@ -144,7 +155,8 @@ class ItemIndex:
 def find_items(documents: DataFrame, benchmark: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """(doc_id, item_id, start, end, similarity): one row for every benchmark item that a document holds.
 
-    The place is the most similar window of the item's length, in code points.
+    The place is the most similar window of the item's length, in code points, or
+    the whole of a document shorter than the item.
     Texts are compared as words without case and punctuation.  Null texts and
     items without words hold and match nothing; items of fewer words than a
     shingle must match whole; documents with a repeated or null id are searched
