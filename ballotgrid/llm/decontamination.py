@@ -55,6 +55,9 @@ class ItemIndex:
     """Fingerprints of one pass's items by block, and what verification needs."""
 
     items: list[tuple[int, str]]
+    #: Of the whole benchmark: how many items have each shingle that more than one has, and the number of items.
+    holders: dict[str, int]
+    total: int
     size: int = 5
     radius: int = 18
     threshold: float = 0.8
@@ -65,17 +68,16 @@ class ItemIndex:
         words = [lowered_words(text) for _, text in self.items]
         self.bags = [Counter(shingles(w, self.size)) for w in words]
         self.lengths = np.array([len(w) for w in words])
-        holders = Counter(s for bag in self.bags for s in bag)
         # A shingle of many items tells little; one that no item has weighs as much as one of a single item.
-        self.weight = {s: float(np.log1p(len(words) / n)) for s, n in holders.items()}
-        self.default = float(np.log1p(len(words)))
+        self.weight = {s: float(np.log1p(self.total / n)) for s, n in self.holders.items()}
+        self.default = float(np.log1p(self.total))
         lengths: dict[str, set[int]] = {}
         for bag, n in zip(self.bags, self.lengths):
             for s in bag:
                 lengths.setdefault(s, set()).add(int(n))
         self.with_shingle = {s: sorted(x) for s, x in lengths.items()}
         self.short = {int(n) for n in self.lengths if n < self.size}
-        self.runs = {n: {tuple(s.split(" ")) for s in holders if s.count(" ") == n - 1} for n in {self.size, *self.short}}
+        self.runs = {n: {tuple(s.split(" ")) for s in self.with_shingle if s.count(" ") == n - 1} for n in {self.size, *self.short}}
         self.prints = np.array([self._prints(self._signs(list(bag.elements())), len(list(bag.elements())))[0]
                                 for bag in self.bags], np.uint64)
         # near[block][value]: items whose block differs from the value in few enough bits.
@@ -164,17 +166,29 @@ def find_items(documents: DataFrame, benchmark: DataFrame, size: int = 5, thresh
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("text").isNotNull())
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").rlike(r"\w"))
-    passes = items.count() // ITEMS_PER_PASS + 1
+    total = items.count()
+    passes = total // ITEMS_PER_PASS + 1
+    holders = shared_shingles(items, size)
     items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
     found = documents.sparkSession.createDataFrame(
         [], "doc_id long, item_id long, start int, end int, similarity double")
     for part in range(passes):
         rows = [(r["item_id"], r["text"]) for r in items.where(F.col("part") == part).collect()]
         if rows:
-            found = found.unionByName(_one_pass(documents, ItemIndex(rows, size, threshold=threshold), found.schema))
+            found = found.unionByName(_one_pass(documents, ItemIndex(rows, holders, total, size, threshold=threshold), found.schema))
     return found
 
 
+def shared_shingles(items: DataFrame, size: int) -> dict[str, int]:
+    """How many items have each shingle that more than one item has."""
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((s,) for (text,) in rows for s in set(shingles(lowered_words(text), size)))
+
+    held = items.select("text").mapInArrow(per_row(run, pa.schema([("shingle", pa.string())])), "shingle string")
+    return {r["shingle"]: r["n"] for r in held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").collect()}
+
+
 def _one_pass(documents: DataFrame, index: ItemIndex, schema) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
