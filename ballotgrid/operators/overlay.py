@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from .spatial import (
     SEG_COLS,
     _cell,
+    box_grid,
     box_pairs,
     boxes,
     intersecting_pairs,
-    mean_box_size,
     mean_segment_size,
     oriented_segments,
     reused,
@@ -63,7 +63,7 @@ def overlap_areas(a: DataFrame, b: DataFrame, a_ids: Sequence[str], b_ids: Seque
     ids = [*a_ids, *b_ids]
     ab, bb = reused(boxes(a, list(a_ids))), reused(boxes(b, list(b_ids)))
     if pairs is None:
-        pairs = box_pairs(ab, bb, mean_box_size(ab, bb)).select(*ids)
+        pairs = box_pairs(ab, bb, box_grid(ab, bb)).select(*ids)
     other = bb.select(*b_ids, *(F.col(c).alias(f"r_{c}") for c in ("xmin", "ymin", "xmax", "ymax")))
     size = F.least((F.col("xmax") - F.col("xmin")) * (F.col("ymax") - F.col("ymin")),
                    (F.col("r_xmax") - F.col("r_xmin")) * (F.col("r_ymax") - F.col("r_ymin")))

@@ -1,22 +1,25 @@
 """Spatial joins written as equi-joins, so Spark plans them as hash or sort-merge joins.
 
-* Bounding boxes and segments are bucketed into a uniform grid; a pair is
-  reported only from the grid cell holding the lower-left corner of the two
-  boxes' overlap, so no ``distinct`` on pairs is needed (duplicate avoidance
-  in the manner of partition-based spatial merge joins).
+* Bounding boxes and segments are bucketed into a grid; a pair is reported only
+  from the grid cell holding the lower-left corner of the two boxes' overlap,
+  so no ``distinct`` on pairs is needed (duplicate avoidance in the manner of
+  partition-based spatial merge joins).  Where sizes differ much, large boxes
+  get coarser grids of their own, and smaller ones are looked up there too.
 * Point-in-polygon uses a horizontal-band join: every polygon edge is listed
   under the bands its y-range covers, each point under its own band, and the
   even-odd rule counts edge crossings of a ray to +x.  Holes, islands and
   multipart features follow from the even-odd rule.
-* Cell and band sizes are derived from the data's own mean box and edge sizes
-  (one small aggregate), so hot areas are split into many join keys.
+* Cell and band sizes are derived from the data's own box and edge sizes (one
+  small aggregate), so hot areas are split into many join keys.
 
 No step gathers a polygon, a layer or a group into one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -81,26 +84,86 @@ def part_points(df: DataFrame, ids: Sequence[str], geom: str = "geometry") -> Da
 # --------------------------------------------------------------------------- sizing
 
 
-def _mean_side(dfs: Sequence[DataFrame], side: Column) -> float:
-    """Mean of ``side`` over several tables in one small aggregate job (only a sum and a count reach the driver)."""
+#: Cells of each coarser grid are so many times as wide.
+COARSER = 4
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Cell widths of a grid join, finest first; a box is at home in the first grid whose cells are no narrower than it."""
+
+    cells: tuple[float, ...]
+
+    @classmethod
+    def of(cls, sizes: dict[int, tuple[int, float]], factor: float = 1.0) -> Grid:
+        """The grids for boxes counted by size: ``sizes`` has the number and summed width of those up to 2**key wide.
+
+        Boxes of like size share one grid, with cells ``factor`` times their mean
+        width.  Where writing the large boxes into its cells would take more rows
+        than all boxes together, cells follow the median instead and large boxes
+        get coarser ones.
+        """
+        n = sum(count for count, _ in sizes.values())
+        mean = sum(width for _, width in sizes.values()) / n if n else 0.0
+        if mean <= 0:
+            return cls((1.0,))
+        cell = factor * mean
+        if sum(count * (2.0**key / cell) ** 2 for key, (count, _) in sizes.items() if 2.0**key > cell) <= 2 * n:
+            return cls((cell,))
+        seen, median = 0, min(sizes)
+        for median in sorted(sizes):
+            seen += sizes[median][0]
+            if 2 * seen >= n:
+                break
+        cells, home = [2.0**median], {2.0**median}
+        while cells[-1] < 2.0 ** max(sizes):
+            cells.append(cells[-1] * COARSER)
+        for key in sizes:
+            home.add(next(c for c in cells if c >= 2.0**key))
+        return cls(tuple(c for c in cells if c in home))
+
+
+def _sizes(dfs: Sequence[DataFrame], side: Column) -> dict[int, tuple[int, float]]:
+    """Number and sum of ``side`` over several tables by the next power of two; a row for each power reaches the driver."""
     parts = [d.select(side.alias("_s")) for d in dfs]
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    r = u.agg(F.sum("_s").alias("s"), F.count("*").alias("n")).first()
-    n = int(r["n"] or 0)
-    size = float(r["s"] or 0.0) / n if n else 1.0
-    return size if size > 0 else 1.0
+    power = F.when(F.col("_s") > 0, F.ceil(F.log2("_s"))).cast("int")
+    rows = u.where(F.col("_s").isNotNull()).groupBy(power.alias("power")).agg(F.sum("_s").alias("s"), F.count("*").alias("n")).collect()
+    least = min((r["power"] for r in rows if r["power"] is not None), default=0)
+    found: dict[int, tuple[int, float]] = {}
+    for r in rows:  # boxes without width go with the smallest
+        key = least if r["power"] is None else r["power"]
+        n, width = found.get(key, (0, 0.0))
+        found[key] = n + r["n"], width + r["s"]
+    return found
 
 
-def mean_box_size(*box_dfs: DataFrame) -> float:
-    """Mean of the larger box side over the given box tables; sets the grid cell of box joins."""
-    return _mean_side(box_dfs, F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")))
+def _box_side() -> Column:
+    return F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+
+
+def _segment_side() -> Column:
+    return F.greatest(F.abs(F.col("x2") - F.col("x1")), F.abs(F.col("y2") - F.col("y1")))
+
+
+def box_grid(*box_dfs: DataFrame) -> Grid:
+    """The grid for joining the boxes of the given tables."""
+    return Grid.of(_sizes(box_dfs, _box_side()))
+
+
+def segment_grid(*seg_dfs: DataFrame) -> Grid:
+    """The grid for joining the edges of the given tables."""
+    return Grid.of(_sizes(seg_dfs, _segment_side()), factor=2.0)
 
 
 def mean_segment_size(*seg_dfs: DataFrame) -> float:
-    """Mean of the larger side of edge boxes; sets edge grids and point bands."""
-    return _mean_side(seg_dfs, F.greatest(F.abs(F.col("x2") - F.col("x1")), F.abs(F.col("y2") - F.col("y1"))))
+    """Mean of the larger side of edge boxes; sets the bands of point and area joins."""
+    sizes = _sizes(seg_dfs, _segment_side())
+    n = sum(count for count, _ in sizes.values())
+    mean = sum(width for _, width in sizes.values()) / n if n else 1.0
+    return mean if mean > 0 else 1.0
 
 
 def reused(df: DataFrame) -> DataFrame:
@@ -111,37 +174,47 @@ def reused(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _cell(v: Column, size: float) -> Column:
-    return F.floor(v / F.lit(size)).cast("long")
+def _cell(v: Column, size: float | Column) -> Column:
+    return F.floor(v / (size if isinstance(size, Column) else F.lit(size))).cast("long")
 
 
-def _cover(df: DataFrame, size: float, xmin="xmin", ymin="ymin", xmax="xmax", ymax="ymax") -> DataFrame:
-    """Explodes each box into the grid cells it covers."""
-    df = df.withColumn("cx", F.explode(F.sequence(_cell(F.col(xmin), size), _cell(F.col(xmax), size))))
-    return df.withColumn("cy", F.explode(F.sequence(_cell(F.col(ymin), size), _cell(F.col(ymax), size))))
+def _cover(df: DataFrame, grid: Grid, home: str, xmin="xmin", ymin="ymin", xmax="xmax", ymax="ymax") -> DataFrame:
+    """Lists each box under the cells it covers, in its own grid (``home``) and in all coarser ones."""
+    side = F.greatest(F.col(xmax) - F.col(xmin), F.col(ymax) - F.col(ymin))
+    if len(grid.cells) == 1:
+        df = df.withColumn("cell", F.lit(grid.cells[0])).withColumn(home, F.lit(True))
+    else:
+        widths = F.array(*map(F.lit, grid.cells))
+        own = F.coalesce(*(F.when(side <= c, F.lit(c)) for c in grid.cells), F.lit(grid.cells[-1]))
+        df = df.withColumn("_own", own).withColumn("cell", F.explode(F.filter(widths, lambda c: c >= own)))
+        df = df.withColumn(home, F.col("cell") == F.col("_own")).drop("_own")
+    for at, low, high in (("cx", xmin, xmax), ("cy", ymin, ymax)):
+        df = df.withColumn(at, F.explode(F.sequence(_cell(F.col(low), F.col("cell")), _cell(F.col(high), F.col("cell")))))
+    return df
 
 
 # --------------------------------------------------------------------------- box join
 
 
-def box_pairs(left: DataFrame, right: DataFrame, cell: float, on: Sequence[str] = ()) -> DataFrame:
+def box_pairs(left: DataFrame, right: DataFrame, grid: Grid, on: Sequence[str] = ()) -> DataFrame:
     """Pairs of left and right boxes that overlap or touch, each pair once.
 
     ``left`` and ``right`` carry their own id columns plus xmin, ymin, xmax,
     ymax; right's box columns come back prefixed ``r_``.  ``on`` lists extra
-    equality keys present on both sides.
+    equality keys present on both sides.  Any grid gives the same pairs.
     """
-    lc = _cover(left, cell)
+    lc = _cover(left, grid, "_home")
     rr = right
     for c in ("xmin", "ymin", "xmax", "ymax"):
         rr = rr.withColumnRenamed(c, f"r_{c}")
-    rc = _cover(rr, cell, "r_xmin", "r_ymin", "r_xmax", "r_ymax")
-    j = lc.join(rc, [*on, "cx", "cy"])
+    rc = _cover(rr, grid, "_r_home", "r_xmin", "r_ymin", "r_xmax", "r_ymax")
+    j = lc.join(rc, [*on, "cell", "cx", "cy"])
     overlap = ((F.col("xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("xmax"))
                & (F.col("ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("ymax")))
-    ref = ((_cell(F.greatest("xmin", "r_xmin"), cell) == F.col("cx"))
-           & (_cell(F.greatest("ymin", "r_ymin"), cell) == F.col("cy")))
-    return j.where(overlap & ref).drop("cx", "cy")
+    ref = ((_cell(F.greatest("xmin", "r_xmin"), F.col("cell")) == F.col("cx"))
+           & (_cell(F.greatest("ymin", "r_ymin"), F.col("cell")) == F.col("cy")))
+    # Two boxes meet in the grid of the larger one only.
+    return j.where(overlap & ref & (F.col("_home") | F.col("_r_home"))).drop("cell", "cx", "cy", "_home", "_r_home")
 
 
 # --------------------------------------------------------------------------- point in polygon
@@ -173,18 +246,18 @@ def points_in_polygons(candidates: DataFrame, segs: DataFrame, pid: Sequence[str
                       (odd & ~onb).alias("strictly_inside"))
 
 
-def point_candidates(points: DataFrame, polygon_boxes: DataFrame, cell: float, on: Sequence[str] = ()) -> DataFrame:
+def point_candidates(points: DataFrame, polygon_boxes: DataFrame, grid: Grid, on: Sequence[str] = ()) -> DataFrame:
     """Points paired with the polygons whose box contains them, through a grid equi-join."""
     p = points.withColumn("xmin", F.col("px")).withColumn("ymin", F.col("py")).withColumn(
         "xmax", F.col("px")).withColumn("ymax", F.col("py"))
-    pairs = box_pairs(p, polygon_boxes, cell, on)
+    pairs = box_pairs(p, polygon_boxes, grid, on)
     return pairs.drop("xmin", "ymin", "xmax", "ymax", "r_xmin", "r_ymin", "r_xmax", "r_ymax")
 
 
 # --------------------------------------------------------------------------- segment join
 
 
-def segment_pairs(a: DataFrame, b: DataFrame, cell: float, on: Sequence[str] = ()) -> DataFrame:
+def segment_pairs(a: DataFrame, b: DataFrame, grid: Grid, on: Sequence[str] = ()) -> DataFrame:
     """Pairs of edges from ``a`` and ``b`` that share at least one point, each pair once.
 
     Both inputs carry their own ids plus x1, y1, x2, y2; ``b``'s coordinates
@@ -198,7 +271,7 @@ def segment_pairs(a: DataFrame, b: DataFrame, cell: float, on: Sequence[str] = (
         bb = bb.withColumnRenamed(c, f"b{c}")
     bb = bb.withColumn("xmin", F.least("bx1", "bx2")).withColumn("xmax", F.greatest("bx1", "bx2")).withColumn(
         "ymin", F.least("by1", "by2")).withColumn("ymax", F.greatest("by1", "by2"))
-    j = box_pairs(ab, bb, cell, on)
+    j = box_pairs(ab, bb, grid, on)
     x1, y1, x2, y2 = (F.col(n) for n in SEG_COLS)
     u1, v1, u2, v2 = (F.col(f"b{n}") for n in SEG_COLS)
 
@@ -232,19 +305,18 @@ def intersecting_pairs(a: DataFrame, b: DataFrame, a_ids: Sequence[str], b_ids:
     """
     ab = reused(boxes(a, [*on, *a_ids]))
     bb = reused(boxes(b, [*on, *b_ids]))
-    cell = mean_box_size(ab, bb)
-    pairs = box_pairs(ab, bb, cell, on).select(*on, *a_ids, *b_ids)
+    pairs = box_pairs(ab, bb, box_grid(ab, bb), on).select(*on, *a_ids, *b_ids)
 
     sa = reused(rename_ids(segments(a, [*on, *a_ids]), {"part": "a_part", "ring": "a_ring", "seq": "a_seq"}))
     sb = reused(rename_ids(segments(b, [*on, *b_ids]), {"part": "b_part", "ring": "b_ring", "seq": "b_seq"}))
-    seg = mean_segment_size(sa, sb)
-    hits = reused(segment_pairs(sa, sb, 2 * seg, on).select(*on, *a_ids, *b_ids).distinct())
+    hits = reused(segment_pairs(sa, sb, segment_grid(sa, sb), on).select(*on, *a_ids, *b_ids).distinct())
     rest = reused(pairs.join(hits, [*on, *a_ids, *b_ids], "left_anti"))
 
+    band = 2 * mean_segment_size(sa, sb)
     pa = part_points(a, [*on, *a_ids]).join(rest, [*on, *a_ids])
-    a_in_b = points_in_polygons(pa, sb.select(*on, *b_ids, *SEG_COLS), [*a_ids, "part"], [*on, *b_ids], 2 * seg)
+    a_in_b = points_in_polygons(pa, sb.select(*on, *b_ids, *SEG_COLS), [*a_ids, "part"], [*on, *b_ids], band)
     pb = part_points(b, [*on, *b_ids]).join(rest, [*on, *b_ids])
-    b_in_a = points_in_polygons(pb, sa.select(*on, *a_ids, *SEG_COLS), [*b_ids, "part"], [*on, *a_ids], 2 * seg)
+    b_in_a = points_in_polygons(pb, sa.select(*on, *a_ids, *SEG_COLS), [*b_ids, "part"], [*on, *a_ids], band)
     contained = (a_in_b.where("inside").select(*on, *a_ids, *b_ids)
                  .unionByName(b_in_a.where("inside").select(*on, *a_ids, *b_ids)))
     return hits.unionByName(contained).distinct()
@@ -258,8 +330,7 @@ def containing_polygons(points: DataFrame, polygons: DataFrame, pid: Sequence[st
     (+ ``on``) and geometry.
     """
     pb = reused(boxes(polygons, [*on, *fid]))
-    cell = mean_box_size(pb)
-    cands = point_candidates(points.select(*on, *pid, "px", "py"), pb, cell, on)
+    cands = point_candidates(points.select(*on, *pid, "px", "py"), pb, box_grid(pb), on)
     segs = reused(segments(polygons, [*on, *fid]).select(*on, *fid, *SEG_COLS))
     band = 2 * mean_segment_size(segs)
     tested = points_in_polygons(cands, segs, [*pid], [*on, *fid], band)

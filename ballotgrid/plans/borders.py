@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import district_number
 from ..operators.components import connected_components
-from ..operators.spatial import SEG_COLS, box_pairs, mean_segment_size, reused, segment_pairs, segments
+from ..operators.spatial import SEG_COLS, box_pairs, reused, segment_grid, segment_pairs, segments
 from ..session import cut_lineage
 from ..sources.tables import POLYGON_LAYERS, read_table
 
@@ -49,7 +49,7 @@ def shared_borders(features: DataFrame, on: list[str] | None = None) -> DataFram
     """
     on = on or []
     segs = reused(segments(features.select(*on, "fid", "geometry"), [*on, "fid"]).select(*on, "fid", *SEG_COLS))
-    cell = 2 * mean_segment_size(segs)
+    grid = segment_grid(segs)
     largest = segs.agg(F.max(F.greatest(*(F.abs(c) for c in SEG_COLS)))).first()[0] or 0.0
     tolerance = largest * ROUNDING
 
@@ -59,7 +59,7 @@ def shared_borders(features: DataFrame, on: list[str] | None = None) -> DataFram
             "xmax": F.greatest("x1", "x2") + margin, "ymax": F.greatest("y1", "y2") + margin})
         return rows.withColumnsRenamed({c: f"{prefix}{c}" for c in SEG_COLS})
 
-    near = box_pairs(boxed("fid_a", "", tolerance), boxed("fid_b", "b", 0.0), cell, on).where("fid_a < fid_b")
+    near = box_pairs(boxed("fid_a", "", tolerance), boxed("fid_b", "b", 0.0), grid, on).where("fid_a < fid_b")
     hits = near.withColumn("_len", _common_length(tolerance)).where(F.col("_len") > 0)
     return hits.groupBy(*on, "fid_a", "fid_b").agg(F.sum("_len").alias("shared_length"))
 
@@ -142,11 +142,13 @@ def geometry_problems(features: DataFrame) -> DataFrame:
     key = ["layer", "fid", "part", "ring"]
     segs = reused(segments(features.select("layer", "fid", "geometry"), ["layer", "fid"]))
     last = segs.groupBy(*key).agg(F.max("seq").alias("_last"))
-    cell = 2 * mean_segment_size(segs)
+    grid = segment_grid(segs)
     a = segs.select(*key, F.col("seq").alias("i"), *SEG_COLS)
     b = segs.select(*key, F.col("seq").alias("j"), *SEG_COLS)
-    hits = segment_pairs(a, b, cell, key).where(F.col("i") < F.col("j")).join(last, key)
-    consecutive = (F.col("j") == F.col("i") + 1) | ((F.col("i") == 0) & (F.col("j") == F.col("_last")))
+    hits = segment_pairs(a, b, grid, key).where(F.col("i") < F.col("j")).join(last, key)
+    # The last edge goes before the first only where the ring is closed.
+    closing = (F.col("i") == 0) & (F.col("j") == F.col("_last")) & (F.col("bx2") == F.col("x1")) & (F.col("by2") == F.col("y1"))
+    consecutive = (F.col("j") == F.col("i") + 1) | closing
     # Consecutive edges may only share their common vertex: a collinear fold-back is a crossing.
     x1, y1, x2, y2 = (F.col(c) for c in SEG_COLS)
     u1, v1, u2, v2 = (F.col(f"b{c}") for c in SEG_COLS)

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from ballotgrid.operators.overlay import overlap_areas
-from ballotgrid.plans.borders import shared_borders
+from ballotgrid.plans.borders import geometry_problems, shared_borders
 from ballotgrid.sources.tables import GEOMETRY
 
 
@@ -48,3 +48,11 @@ def test_border_with_a_vertex_on_one_side_has_its_full_length(layer):
            for r in shared_borders(layer({1: SQUARE, 2: NEIGHBOUR, 3: far, 4: corner})).collect()}
     assert set(got) == {(1, 2)}
     assert got[1, 2] == pytest.approx(1000, rel=1e-6)
+
+
+def test_crossing_of_the_first_and_last_edge_of_an_open_ring(spark):
+    open_ring = [{"x": float(x), "y": float(y)} for x, y in [(0, 0), (0, 10), (10, 10), (10, 5), (-5, 5)]]
+    closed = [{"x": float(x), "y": float(y)} for x, y in [(0, 0), (0, 10), (10, 10), (10, 0), (0, 0)]]
+    rows = [("l", 1, [[open_ring]]), ("l", 2, [[closed]])]
+    got = geometry_problems(spark.createDataFrame(rows, f"layer string, fid long, geometry {GEOMETRY.simpleString()}")).collect()
+    assert {(r.fid, r.problem) for r in got} == {(1, "unclosed_ring"), (1, "self_crossing")}

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ballotgrid.functions.geometry import feature_measures, lcc_forward_sql, lcc_inverse_sql
 from ballotgrid.operators.overlay import overlap_areas
-from ballotgrid.operators.spatial import containing_polygons, intersecting_pairs
+from ballotgrid.operators.spatial import Grid, box_grid, box_pairs, containing_polygons, intersecting_pairs
 from ballotgrid.sources.tables import GEOMETRY
 
 
@@ -149,3 +149,27 @@ def test_intersecting_overlaps_match_pairs_and_areas(shapes, spark):
     areas = {(r.a, r.b): r.overlap for r in overlap_areas(a, b, ["a"], ["b"]).collect()}
     for k, v in got.items():
         assert v == pytest.approx(areas[k], abs=1e-9), k
+
+
+def test_box_pairs_equal_comparing_all_whatever_the_sizes(spark):
+    # A dense town of small boxes, ordinary ones, and a few that cross the whole map.
+    rng = np.random.default_rng(4)
+    rows = []
+    for n, width, spread in ((300, 0.5, 20), (200, 8, 1000), (12, 900, 1000), (5, 0, 20)):
+        for x, y, w, h in zip(*rng.uniform(0, spread, (2, n)), *rng.uniform(0, width, (2, n))):
+            rows.append((len(rows), float(x), float(y), float(x + w), float(y + h)))
+    boxes = spark.createDataFrame(rows, "a int, xmin double, ymin double, xmax double, ymax double")
+    others = boxes.withColumnRenamed("a", "b")
+    want = {(p[0], q[0]) for p in rows for q in rows if p[1] <= q[3] and q[1] <= p[3] and p[2] <= q[4] and q[2] <= p[4]}
+    grid = box_grid(boxes)
+    assert len(grid.cells) > 2
+    for g in (grid, Grid((50.0,)), Grid((1.0, 64.0))):
+        got = [(r.a, r.b) for r in box_pairs(boxes, others, g).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_grid_follows_the_sizes():
+    assert Grid.of({0: (100, 80.0), 1: (50, 75.0)}).cells == (pytest.approx(155 / 150),)
+    assert Grid.of({}).cells == (1.0,)
+    # Few boxes a thousand times as wide as the others: small cells stay small, and the wide boxes have their own.
+    assert Grid.of({0: (1000, 800.0), 10: (20, 20000.0)}).cells == (1.0, 1024.0)
