@@ -7,11 +7,11 @@ segment restores the most important removed vertex between its two ends.
 Passes repeat until no crossing is left that a restored vertex could remove,
 or until ``max_passes``.
 
-Arcs carry a ``forced`` list of restored vertex indices next to their
-importance ranks; the threshold still decides every other vertex.  Arcs are
-hash-partitioned once on (shard, arc_id) and each pass is written to the
-checkpoint folder, so the per-pass join with the (aggregated) fixes reuses
-that partitioning and the lineage stays one pass long.
+Only the first pass compares all segments.  A restored vertex replaces one
+segment by two, and later passes compare just these new segments with the
+others: crossings of segments that stay are known already.  The layer itself is
+written once; the restored vertices, replaced and new segments are small tables
+beside it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .spatial import SEG_COLS, mean_segment_size, segment_pairs
+from .spatial import SEG_COLS, Grid, segment_grid, segment_pairs
 
 KEY = ["shard", "arc_id"]
 
@@ -39,16 +39,22 @@ def kept_segments(arcs: DataFrame) -> DataFrame:
                     p0["x"].alias("x1"), p0["y"].alias("y1"), p1["x"].alias("x2"), p1["y"].alias("y2"))
 
 
-def crossings(segs: DataFrame, cell: float) -> DataFrame:
-    """Pairs of segments of one shard whose interiors cross at a single point, each pair once."""
-    a = segs
-    b = segs.select("shard", F.col("arc_id").alias("b_arc_id"), F.col("i0").alias("b_i0"),
-                    F.col("i1").alias("b_i1"), *SEG_COLS)
-    hits = segment_pairs(a, b, cell, ["shard"])
+#: Rows up to which a table of changes is sent to all tasks instead of being shuffled.
+FEW = 100_000
+
+
+def crossings(segs: DataFrame, others: DataFrame, grid: Grid) -> DataFrame:
+    """Pairs of segments of one shard whose interiors cross at a single point, each pair once.
+
+    ``others`` has a column ``fresh``: a segment that ``segs`` holds too.
+    """
+    b = others.select("shard", F.col("arc_id").alias("b_arc_id"), F.col("i0").alias("b_i0"),
+                      F.col("i1").alias("b_i1"), "fresh", *SEG_COLS)
+    hits = segment_pairs(segs.select(*KEY, "i0", "i1", *SEG_COLS), b, grid, ["shard"])
     strict = (F.signum("o1") * F.signum("o2") < 0) & (F.signum("o3") * F.signum("o4") < 0)
     first = (F.col("arc_id") < F.col("b_arc_id")) | ((F.col("arc_id") == F.col("b_arc_id"))
                                                       & (F.col("i0") < F.col("b_i0")))
-    return hits.where(strict & first).select("shard", "arc_id", "i0", "i1", "b_arc_id", "b_i0", "b_i1")
+    return hits.where(strict & (first | ~F.col("fresh"))).select("shard", "arc_id", "i0", "i1", "b_arc_id", "b_i0", "b_i1")
 
 
 def _fixable(hits: DataFrame) -> DataFrame:
@@ -63,6 +69,11 @@ _BEST = ("aggregate(sequence(f.i0 + 1, f.i1 - 1), named_struct('i', -1, 'v', -1D
          "(acc, i) -> IF(importance[i] > acc.v, named_struct('i', i, 'v', importance[i]), acc)).i")
 
 
+def _latest(restored: DataFrame) -> DataFrame:
+    """(shard, arc_id, forced): all vertices restored in each arc up to its last change."""
+    return restored.groupBy(*KEY).agg(F.max_by("forced", "pass").alias("forced"))
+
+
 def repair_crossings(ranked: DataFrame, threshold: DataFrame, by: list[str] | None = None,
                      max_passes: int = 10) -> tuple[DataFrame, DataFrame]:
     """Simplified arcs with vertices restored where simplification made segments cross.
@@ -75,31 +86,49 @@ def repair_crossings(ranked: DataFrame, threshold: DataFrame, by: list[str] | No
     """
     by = by or ["shard"]
     spark = ranked.sparkSession
-    arcs = ranked.join(F.broadcast(threshold), by, "left").select(
-        *KEY, "points", "importance", F.col("threshold").cast("double").alias("threshold"),
-        F.array().cast("array<int>").alias("forced"))
-    arcs = cut_lineage(arcs.repartition(*KEY))
-    segs = cut_lineage(kept_segments(arcs))
-    # Grid cells are sized from the first segments; restored vertices only shorten them.
-    cell = 2 * mean_segment_size(segs) or 1.0
-    hits = cut_lineage(crossings(segs, cell))
-    found = hits.count()
+    arcs = cut_lineage(ranked.join(F.broadcast(threshold), by, "left").select(
+        *KEY, "points", "importance", F.col("threshold").cast("double").alias("threshold")))
+    none = F.array().cast("array<int>")
+    first = cut_lineage(kept_segments(arcs.withColumn("forced", none)))
+    grid = segment_grid(first)
+    hits = cut_lineage(crossings(first, first.withColumn("fresh", F.lit(True)), grid))
+    segment = [*KEY, "i0", "i1"]
+    # What the passes changed, each a stored table: segments replaced, segments new, and the vertices restored per arc.
+    gone, new = first.select(*segment).limit(0), first.limit(0)
+    restored = arcs.select(*KEY, none.alias("forced"), F.lit(0).alias("pass")).limit(0)
+    found, n_gone = hits.count(), 0
     log = []
     for n in range(1, max_passes + 1):
-        fix = _fixable(hits)
+        fix = cut_lineage(_fixable(hits))
         fixable = fix.count()
         if fixable == 0:
             log.append((n, found, 0, found))
             break
+        n_gone += fixable
+
+        def small(df: DataFrame, rows: int = fixable) -> DataFrame:
+            return F.broadcast(df) if rows <= FEW else df
+
         per_arc = fix.groupBy(*KEY).agg(F.collect_list(F.struct("i0", "i1")).alias("fix"))
-        added = F.expr(f"array_union(forced, coalesce(transform(fix, f -> {_BEST}), array()))")
-        arcs = cut_lineage(arcs.join(per_arc, KEY, "left").select(
-            *KEY, "points", "importance", "threshold", F.array_sort(added).alias("forced")))
-        hits = cut_lineage(crossings(kept_segments(arcs), cell))
+        changed = arcs.join(small(per_arc), KEY).join(_latest(restored), KEY, "left").withColumn(
+            "added", F.expr(f"array_distinct(transform(fix, f -> {_BEST}))")).withColumn(
+            "forced", F.array_union(F.coalesce("forced", none), "added"))
+        # A segment is new if a restored vertex is one of its ends.
+        ends = cut_lineage(changed.drop("fix"))
+        fresh = cut_lineage(kept_segments(ends).join(ends.select(*KEY, "added"), KEY).where(
+            "array_contains(added, i0) or array_contains(added, i1)").drop("added"))
+        restored = restored.unionByName(ends.select(*KEY, "forced", F.lit(n).alias("pass")))
+        gone = gone.unionByName(fix)
+        stay = first.unionByName(new).join(small(gone, n_gone), segment, "left_anti")
+        new = new.unionByName(fresh)
+        old_hits = hits.join(small(fix), segment, "left_anti").join(
+            small(fix.toDF("shard", "b_arc_id", "b_i0", "b_i1")), ["shard", "b_arc_id", "b_i0", "b_i1"], "left_anti")
+        others = stay.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
+        hits = cut_lineage(old_hits.unionByName(crossings(small(fresh, 2 * fixable), others, grid)))
         left = hits.count()
         log.append((n, found, fixable, left))
         found = left
-    out = arcs.select(*KEY, F.expr(f"transform({KEPT}, i -> points[i])").alias("points"),
-                      F.size("forced").alias("restored"))
+    out = arcs.join(_latest(restored), KEY, "left").withColumn("forced", F.coalesce("forced", none)).select(
+        *KEY, F.expr(f"transform({KEPT}, i -> points[i])").alias("points"), F.size("forced").alias("restored"))
     passes = spark.createDataFrame(log, "pass int, crossings long, repaired long, left long")
     return out, passes

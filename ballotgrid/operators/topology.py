@@ -20,13 +20,16 @@ is bounded by one input ring, never by a layer.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import cut_lineage
 from ..sources.tables import POINT
 
 RING_KEY = ["shard", "fid", "part", "ring"]
@@ -77,92 +80,138 @@ def build_topology(layer: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # --------------------------------------------------------------------------- Douglas-Peucker importance
 
+#: Mean radius of the earth in metres.
+EARTH_RADIUS = 6_371_008.8
 
-def _importance(xy: np.ndarray) -> np.ndarray:
-    """Douglas-Peucker distance of each vertex, capped by its parent's, endpoints infinite."""
-    n = len(xy)
-    imp = np.full(n, np.inf)
-    if n <= 2:
-        return imp
-    stack = [(0, n - 1, np.inf)]
+
+def on_sphere(degrees: np.ndarray) -> np.ndarray:
+    """Longitudes and latitudes as points of the unit sphere."""
+    lon, lat = np.radians(degrees).T
+    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    ax, ay, az = a.tolist()
+    bx, by, bz = b.tolist()
+    return np.array([ay * bz - az * by, az * bx - ax * bz, ax * by - ay * bx])
+
+
+def distance_to_way(points: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distance of points to the way from ``a`` to ``b``.
+
+    Points in the plane are measured to the straight line between the two, points
+    of the unit sphere to the great-circle arc, in metres on the earth.
+    """
+    way, off = b - a, points - a
+    if points.shape[1] == 2:
+        length = float(way @ way)
+        t = np.clip(off @ way / length, 0.0, 1.0) if length else np.zeros(len(off))
+        return np.hypot(off[:, 0] - t * way[0], off[:, 1] - t * way[1])
+    to_end = 2 * np.arcsin(np.minimum(np.sqrt(np.minimum((off * off).sum(axis=1), ((points - b) ** 2).sum(axis=1))) / 2, 1.0))
+    pole = _cross(a, way)
+    size = float(np.sqrt(pole @ pole))
+    if size == 0:
+        return EARTH_RADIUS * to_end
+    beside = (off @ _cross(pole, a) >= 0) & ((points - b) @ _cross(b, pole) >= 0)
+    return EARTH_RADIUS * np.where(beside, np.arcsin(np.minimum(np.abs(off @ pole) / size, 1.0)), to_end)
+
+
+def _importance(points: np.ndarray) -> np.ndarray:
+    """Douglas-Peucker distance of each vertex, always under that of the vertex it hangs on; endpoints infinite."""
+    imp = np.full(len(points), np.inf)
+    stack = [(0, len(points) - 1, np.inf)]
     while stack:
         a, b, cap = stack.pop()
         if b - a < 2:
             continue
-        seg = xy[a + 1:b]
-        p, q = xy[a], xy[b]
-        d = q - p
-        dd = float(d @ d)
-        if dd == 0.0:
-            dist = np.hypot(seg[:, 0] - p[0], seg[:, 1] - p[1])
-        else:
-            t = np.clip(((seg - p) @ d) / dd, 0.0, 1.0)
-            proj = p + t[:, None] * d
-            dist = np.hypot(seg[:, 0] - proj[:, 0], seg[:, 1] - proj[:, 1])
+        dist = distance_to_way(points[a + 1:b], points[a], points[b])
         k = int(np.argmax(dist))
         m = a + 1 + k
-        val = min(float(dist[k]), cap)
-        imp[m] = val
-        stack.append((a, m, val))
-        stack.append((m, b, val))
+        imp[m] = min(float(dist[k]), cap)
+        # The next smaller number keeps the order of removal without a tie.
+        below = max(float(np.nextafter(imp[m], 0.0)), 0.0)
+        stack += [(a, m, below), (m, b, below)]
     return imp
 
 
-def _arc_importance(points, spherical: bool) -> list[float]:
-    xy = np.array([(p["x"], p["y"]) for p in points], dtype=float)
-    if spherical and len(xy):
-        xy[:, 0] = xy[:, 0] * np.cos(np.radians(xy[:, 1].mean()))
-    if len(xy) > 3 and xy[0, 0] == xy[-1, 0] and xy[0, 1] == xy[-1, 1]:
-        # A closed arc keeps its farthest vertex from the start, then each half is ranked alone.
-        far = int(np.argmax(np.hypot(xy[:, 0] - xy[0, 0], xy[:, 1] - xy[0, 1])))
-        left = _importance(xy[: far + 1])
-        right = _importance(xy[far:])
-        imp = np.concatenate([left, right[1:]])
-        imp[far] = np.inf
-        return imp.tolist()
-    return _importance(xy).tolist()
+def arc_importance(points: np.ndarray) -> np.ndarray:
+    """Importance of an arc's vertices; a closed arc also keeps its farthest vertex from the start."""
+    if len(points) > 3 and (points[0] == points[-1]).all():
+        far = int(np.argmax(((points - points[0]) ** 2).sum(axis=1)))
+        return np.concatenate([_importance(points[:far + 1]), _importance(points[far:])[1:]])
+    return _importance(points)
 
 
-IMPORTANCE_SCHEMA = T.StructType([
-    T.StructField("shard", T.StringType()), T.StructField("arc_id", T.StringType()),
-    T.StructField("points", T.ArrayType(POINT)), T.StructField("importance", T.ArrayType(T.DoubleType())),
-])
-
-
-def vertex_importance(arcs: DataFrame, spherical: bool = False) -> DataFrame:
+def vertex_importance(arcs: DataFrame, spherical: bool | Column = False) -> DataFrame:
     """Adds each arc vertex's Douglas-Peucker importance (endpoints infinite).
 
-    Arcs are independent, so this is a per-row NumPy helper over Arrow batches;
-    with ``spherical`` (degree layers) x is scaled by the cosine of latitude.
+    Where ``spherical`` holds, points are longitude and latitude in degrees and
+    distances are metres along the earth's surface.  Arcs are independent, so
+    this is a NumPy helper over Arrow batches.
     """
-    def run(batches):
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["importance"] = [_arc_importance(p, spherical) for p in pdf["points"]]
-            yield pdf
-
-    return arcs.select("shard", "arc_id", "points").mapInPandas(run, IMPORTANCE_SCHEMA)
-
-
-def retain_threshold(ranked: DataFrame, retain: float, by: list[str] | None = None,
-                     accuracy: int = 100000) -> DataFrame:
-    """Importance threshold that keeps the top ``retain`` share of removable vertices, per ``by`` group."""
-    by = by or []
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch.column("points")
+            flat = points.flatten()
+            xy = np.column_stack([flat.field(c).to_numpy(zero_copy_only=False) for c in ("x", "y")])
+            ends = np.cumsum(points.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int32)
+            starts = np.concatenate([[0], ends[:-1]]).astype(np.int32) if len(ends) else ends
+            found = [arc_importance(on_sphere(xy[a:b]) if sphere else xy[a:b])
+                     for a, b, sphere in zip(starts.tolist(), ends.tolist(), batch.column("spherical").to_pylist())]
+            ranks = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(
+                np.concatenate(found) if found else [], pa.float64()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("shard", "arc_id", "points")), ranks],
+                                             names=["shard", "arc_id", "points", "importance"])
+
+    sphere = spherical if isinstance(spherical, Column) else F.lit(spherical)
+    return arcs.select("shard", "arc_id", "points", sphere.alias("spherical")).mapInArrow(run, T.StructType([
+        T.StructField("shard", T.StringType()), T.StructField("arc_id", T.StringType()),
+        T.StructField("points", T.ArrayType(POINT)), T.StructField("importance", T.ArrayType(T.DoubleType()))]))
+
+
+#: Ranges that values are counted in at a time, and values of one group that are sorted in the end.
+RANGES, SORTED = 10_000, 10_000
+
+
+def retain_threshold(ranked: DataFrame, retain: float | Column, by: list[str] | None = None) -> DataFrame:
+    """Least importance among the top ``retain`` share of removable vertices, per ``by`` group (default shard).
+
+    It is the value that sorting all vertices would give, found by counting: the
+    values of a group are counted in ranges, and only the range that holds the
+    wanted one is looked at again, until few values are left.  No vertex is
+    shuffled.  ``retain`` may be a column over ``by``; a share of 0 gives infinity.
+    """
+    by = by or ["shard"]
     v = ranked.select(*by, F.explode("importance").alias("imp")).where(F.col("imp") < F.lit(float("inf")))
-    q = max(0.0, min(1.0, 1.0 - retain))
-    return v.groupBy(*by).agg(F.percentile_approx("imp", q, accuracy).alias("threshold"))
+    share = retain if isinstance(retain, Column) else F.lit(retain)
+    # A hair less, so that a share times a count does not round up past a whole number.
+    groups = cut_lineage(v.groupBy(*by).agg(F.count("*").alias("left"), F.min("imp").alias("low"), F.max("imp").alias(
+        "high")).withColumn("wanted", F.ceil(share * F.col("left") - 1e-9)))
+    state = groups.where("wanted > 0")
+
+    def within() -> DataFrame:
+        # One row for each group: a map or a layer.
+        return v.join(F.broadcast(state), by).where("imp between low and high")
+
+    while not state.where((F.col("left") > SORTED) & (F.col("low") < F.col("high"))).isEmpty():
+        part = F.floor(F.try_divide(F.col("imp") - F.col("low"), F.col("high") - F.col("low")) * RANGES)
+        counts = within().groupBy(*by, "wanted", F.coalesce(part, F.lit(0)).alias("part")).agg(
+            F.count("*").alias("left"), F.min("imp").alias("low"), F.max("imp").alias("high"))
+        upto = F.sum("left").over(Window.partitionBy(*by).orderBy(F.desc("part")))
+        state = cut_lineage(counts.withColumn("upto", upto).where("upto >= wanted and upto - left < wanted").select(
+            *by, "left", "low", "high", (F.col("wanted") - F.col("upto") + F.col("left")).alias("wanted")))
+    few = within().where("low < high").groupBy(*by, "wanted").agg(F.sort_array(F.collect_list("imp"), asc=False).alias("values"))
+    found = few.select(*by, F.get("values", F.col("wanted").cast("int") - 1).alias("threshold")).unionByName(
+        state.where("low = high").select(*by, F.col("low").alias("threshold")))
+    return groups.select(*by).join(found, by, "left").select(*by, F.coalesce("threshold", F.lit(float("inf"))).alias("threshold"))
 
 
 def simplify_arcs(ranked: DataFrame, threshold: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Arcs keeping their endpoints and every vertex at or above the threshold (ties kept).
 
-    ``threshold`` has one row per ``by`` group (one per layer or shard), so it is broadcast.
+    ``threshold`` has one row per ``by`` group (default shard), so it is broadcast.
     """
-    by = by or []
-    if by:
-        j = ranked.join(F.broadcast(threshold), by, "left")
-    else:
-        j = ranked.withColumn("threshold", F.lit(threshold.first()["threshold"]).cast("double"))
+    j = ranked.join(F.broadcast(threshold), by or ["shard"], "left")
     kept = F.expr("filter(points, (p, i) -> importance[i] >= coalesce(threshold, 0D))")
     return j.select("shard", "arc_id", kept.alias("points"))
 

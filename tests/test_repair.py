@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
 from pyspark.sql import types as T
 
 from ballotgrid.operators.repair import repair_crossings
@@ -86,3 +87,22 @@ def test_pass_limit_is_kept(spark):
     thr = spark.createDataFrame([("s", 2.0), ("t", 3.0)], "shard string, threshold double")
     _, passes = repair_crossings(ranked, thr, ["shard"], max_passes=1)
     assert [tuple(r) for r in passes.collect()] == [(1, 3, 2, 2)]
+
+
+def test_later_passes_find_what_comparing_all_segments_finds(spark):
+    # Banks of channels that never cross, simplified so far that they do.
+    rng = np.random.default_rng(8)
+    rows = []
+    for n in range(4):
+        bank = rng.normal(size=40)
+        for side, off in (("l", 0.0), ("r", 0.2)):
+            points = pts([(x, 10 * n + y + off) for x, y in enumerate(bank)])
+            rows.append(("s", f"{n}{side}", points, [INF, *rng.random(38).tolist(), INF]))
+    ranked = spark.createDataFrame(rows, RANKED)
+    thr = spark.createDataFrame([("s", 0.8)], "shard string, threshold double")
+    fixed, passes = repair_crossings(ranked, thr, max_passes=12)
+    arcs = [(r["shard"], r["arc_id"], r["points"]) for r in fixed.collect()]
+    log = passes.orderBy("pass").collect()
+    assert len(log) > 2 and log[0]["crossings"] == strict_crossings(
+        [(r["shard"], r["arc_id"], r["points"]) for r in simplify_arcs(ranked, thr).collect()])
+    assert log[-1]["left"] == strict_crossings(arcs) == 0

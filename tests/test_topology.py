@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ballotgrid.operators import topology
 from ballotgrid.operators.topology import (
     _importance,
     assemble_polygons,
@@ -76,8 +78,6 @@ def test_full_retention_round_trips(layer):
 
 
 def test_douglas_peucker_importance_is_capped_by_parent():
-    import numpy as np
-
     xy = np.array([(0, 0), (1, 0.1), (2, -3), (3, 0.2), (4, 0)], dtype=float)
     imp = _importance(xy)
     assert np.isinf(imp[0]) and np.isinf(imp[-1])
@@ -111,3 +111,46 @@ def test_topojson_document_parses_and_decodes(layer):
     assert all(len(a) >= 2 for a in decoded)
     delta, tr = quantize_arcs(arcs)
     assert delta.count() == len(doc["arcs"])
+
+
+@pytest.mark.parametrize("retain", [0.0, 0.02, 0.05, 0.5, 1.0])
+def test_threshold_equals_a_full_sort(spark, monkeypatch, retain):
+    # Few ranges and few sorted values, so that several rounds are needed; "b" is mostly one value, "c" has a long tail.
+    monkeypatch.setattr(topology, "RANGES", 7)
+    monkeypatch.setattr(topology, "SORTED", 5)
+    rng = np.random.default_rng(1)
+    groups = {"a": rng.random(1000), "b": np.array([2.5] * 900 + [1.0] * 50 + [7.0] * 10), "c": rng.pareto(0.5, 1500), "d": np.array([3.0])}
+    rows = [(g, [float("inf"), *map(float, part)]) for g, v in groups.items() for part in np.array_split(v, min(len(v), 9))]
+    got = {r.shard: r.threshold for r in retain_threshold(
+        spark.createDataFrame(rows, "shard string, importance array<double>"), retain).collect()}
+    for g, v in groups.items():
+        wanted = int(np.ceil(retain * len(v) - 1e-9))
+        assert got[g] == (np.sort(v)[-wanted] if wanted else float("inf")), g
+
+
+@pytest.mark.parametrize("retain", [0.02, 0.05])
+def test_kept_share_of_a_layer(spark, retain):
+    rng = np.random.default_rng(6)
+    line = np.cumsum(rng.normal(size=(5000, 2)), axis=0)
+    arcs = spark.createDataFrame([("s", str(i), pts(part)) for i, part in enumerate(np.array_split(line, 10))],
+                                 f"shard string, arc_id string, points {GEOMETRY.elementType.elementType.simpleString()}")
+    ranked = vertex_importance(arcs)
+    kept = simplify_arcs(ranked, retain_threshold(ranked, retain)).select(F.sum(F.size("points") - 2)).first()[0]
+    assert kept == np.ceil(retain * (5000 - 20))
+
+
+def test_distance_on_the_sphere():
+    quarter = np.pi / 2 * topology.EARTH_RADIUS
+    way = topology.on_sphere(np.array([[0.0, 0.0], [90.0, 0.0]]))
+    # The pole, a point one degree north of the way, one on it, one beyond its end, and the start itself.
+    points = topology.on_sphere(np.array([[10.0, 90.0], [45.0, 1.0], [30.0, 0.0], [91.0, 0.0], [0.0, 0.0]]))
+    assert topology.distance_to_way(points, *way) == pytest.approx([quarter, quarter / 90, 0, quarter / 90, 0], abs=1e-6)
+    # At 60 degrees north the great circle bulges towards the pole: its middle lies where tan(lat) = tan(60) / cos(10).
+    way = topology.on_sphere(np.array([[0.0, 60.0], [20.0, 60.0]]))
+    middle = np.degrees(np.arctan(np.tan(np.radians(60)) / np.cos(np.radians(10))))
+    off, = topology.distance_to_way(topology.on_sphere(np.array([[10.0, 60.0]])), *way)
+    assert off == pytest.approx((middle - 60) * quarter / 90, rel=1e-9)
+    # Ten metres are measured as well as a thousand kilometres.
+    near = topology.on_sphere(np.array([[-97.0, 30.0], [-97.0, 30.0002]]))
+    off, = topology.distance_to_way(topology.on_sphere(np.array([[-97.0 + 1e-4 / np.cos(np.radians(30.0001)), 30.0001]])), *near)
+    assert off == pytest.approx(1e-4 * quarter / 90, rel=1e-6)
