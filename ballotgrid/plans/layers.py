@@ -8,15 +8,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.geometry import bbox, feature_measures, lcc_inverse_sql, polsby_popper, to_lcc, vertex_counts
 from ..functions.numeric import district_number
+from ..operators.stacking import as_type
+from ..sources.shapefile import read_attributes
 from ..sources.tables import POLYGON_LAYERS, read_table
 
 METRE_LAYERS = ["vtd_shapes", "district_plans", "county_shapes"]
 
+#: Columns of the stacked attribute tables.
+SET_ATTRIBUTES = T.StructType([
+    T.StructField("district", T.IntegerType()), T.StructField("planmoddat", T.StringType()), T.StructField("shape_area", T.DoubleType()),
+    T.StructField("color", T.IntegerType()), T.StructField("fename", T.StringType()), T.StructField("cntykey", T.LongType()),
+    T.StructField("cntyvtd", T.StringType()), T.StructField("vap", T.LongType()), T.StructField("name", T.StringType())])
+
 
 def layer_features(spark: SparkSession, root: str, names: list[str] | None = None, metres: bool = False) -> DataFrame:
     """(layer, fid, geometry) of several layers in one DataFrame; with ``metres`` tracts are projected to EPSG:3081."""
@@ -110,12 +119,30 @@ def layer_bbox_index(spark: SparkSession, root: str) -> DataFrame:
     return out.select("layer", "fid", "vintage", "b.xmin", "b.ymin", "b.xmax", "b.ymax", "geometry")
 
 
-def write_bbox_index(spark: SparkSession, root: str, out: str) -> None:
-    """Writes one table per layer, partitioned by vintage, with the box columns for later filtering."""
+def curve_place(x: Column, y: Column) -> Column:
+    """Place on a Z-order curve of a point with coordinates from 0 to 1: near points are mostly near on the curve."""
+    def spread(v: Column) -> Column:
+        bits = F.least(F.greatest(F.coalesce(v, F.lit(0.0)), F.lit(0.0)), F.lit(1.0)) * 65535
+        bits = F.floor(bits).cast("long")
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask).cast("long"))
+        return bits
+    return spread(x).bitwiseOR(F.shiftleft(spread(y), 1))
+
+
+def write_bbox_index(spark: SparkSession, root: str, out: str, row_group_bytes: int = 16 << 20) -> None:
+    """Writes one table per layer, partitioned by vintage, with the box columns for later filtering.
+
+    Features lie along a curve through the layer, so each row group covers a small area.
+    """
     idx = layer_bbox_index(spark, root)
     for name in POLYGON_LAYERS:
-        (idx.where(F.col("layer") == name).drop("layer").write.mode("overwrite").partitionBy("vintage")
-         .parquet(os.path.join(out, name)))
+        layer = idx.where(F.col("layer") == name).drop("layer")
+        x1, y1, x2, y2 = layer.agg(F.min("xmin"), F.min("ymin"), F.max("xmax"), F.max("ymax")).first()
+        place = F.lit(0).cast("long") if x1 is None else curve_place(
+            ((F.col("xmin") + F.col("xmax")) / 2 - x1) / ((x2 - x1) or 1.0), ((F.col("ymin") + F.col("ymax")) / 2 - y1) / ((y2 - y1) or 1.0))
+        (layer.withColumn("place", place).repartitionByRange("vintage", "place").sortWithinPartitions("vintage", "place").drop("place")
+         .write.mode("overwrite").option("parquet.block.size", row_group_bytes).partitionBy("vintage").parquet(os.path.join(out, name)))
 
 
 def layer_reproject(spark: SparkSession, root: str) -> DataFrame:
@@ -142,6 +169,17 @@ def plan_stack(spark: SparkSession, root: str) -> DataFrame:
                     "shape_area", "shape_len", "color", "crs", "geometry")
 
 
+def attribute_stack(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute rows of all shapefile sets, whose fields differ in name and type, as one typed table.
+
+    ``record`` counts from 1 within a set, deleted rows included.  A field that a set lacks is null, and so is text that
+    is no number in a column of numbers.
+    """
+    rows = read_attributes(read_table(spark, root, "shapefile_sets"))
+    return rows.select("set_id", "record", *(
+        as_type(F.col("attributes")[field.name], field.dataType).alias(field.name) for field in SET_ATTRIBUTES))
+
+
 def write_plan_stack(df: DataFrame, out: str) -> None:
     """Stores plans partitioned by plan; only the plans present in ``df`` are replaced."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("plan").parquet(out))

@@ -10,8 +10,9 @@ document per shard.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geometry import lcc_inverse_points
@@ -26,7 +27,7 @@ from ..operators.topology import (
 from ..operators.repair import repair_crossings
 from ..session import cut_lineage
 from ..sources.tables import read_table
-from ..sources.topojson import topojson_lines
+from ..sources.topojson import properties_text, topojson_lines, write_topojson
 from .layers import county_name_match
 from .overlays import precinct_results, tract_share_features
 
@@ -51,6 +52,23 @@ def layer_shards(spark: SparkSession, root: str, names: Iterable[str] = tuple(RE
     return out
 
 
+def layer_name() -> Column:
+    """The table that a shard of ``layer_shards`` comes from."""
+    whole = [name for name in REPAIRED if name not in ("district_plans", "tract_shapes")]
+    return F.when(F.col("shard").isin(whole), F.col("shard")).when(
+        F.startswith("shard", F.lit("tracts_")), "tract_shapes").otherwise("district_plans")
+
+
+def in_degrees() -> Column:
+    """Whether a shard of ``layer_shards`` has longitudes and latitudes."""
+    return layer_name() == "tract_shapes"
+
+
+def share_kept(shares: dict[str, float]) -> Column:
+    """The share of removable vertices that a shard's layer keeps."""
+    return F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[layer_name()]
+
+
 def topology_build(spark: SparkSession, root: str) -> DataFrame:
     """Shared arcs of every layer shard, with how many ring references use each arc."""
     arcs, ring_arcs = build_topology(cut_lineage(layer_shards(spark, root)))
@@ -59,7 +77,7 @@ def topology_build(spark: SparkSession, root: str) -> DataFrame:
                                                        "uses", "points")
 
 
-def _ranked(layer: DataFrame, spherical: bool = False):
+def _ranked(layer: DataFrame, spherical: bool | Column = False):
     """Topology and vertex ranks of a layer.  Each stage is written to the checkpoint folder: the
     topology reads its input several times, and cutting lineage keeps every later plan small."""
     layer = cut_lineage(layer.select("shard", "fid", "geometry"))
@@ -70,20 +88,19 @@ def _ranked(layer: DataFrame, spherical: bool = False):
 
 def vertex_importance_table(spark: SparkSession, root: str) -> DataFrame:
     """Douglas-Peucker importance of every interior arc vertex of every layer shard."""
-    layer = layer_shards(spark, root)
-    ranked_m, _ = _ranked(layer.where(F.col("layer") != "tract_shapes"))
-    ranked_d, _ = _ranked(layer.where(F.col("layer") == "tract_shapes"), spherical=True)
-    ranked = ranked_m.unionByName(ranked_d)
+    ranked, _ = _ranked(layer_shards(spark, root), in_degrees())
     v = ranked.select("shard", "arc_id", F.posexplode(F.arrays_zip("points", "importance")).alias("seq", "z"))
     v = v.where(F.col("z.importance") < F.lit(float("inf")))
     return v.select("shard", "arc_id", "seq", F.col("z.points.x").alias("x"), F.col("z.points.y").alias("y"),
                     F.col("z.importance").alias("importance"))
 
 
-def simplified_layer(layer: DataFrame, retain: float, spherical: bool = False, by: list[str] | None = None,
+def simplified_layer(layer: DataFrame, retain: float | Column, spherical: bool | Column = False, by: list[str] | None = None,
                      repair: bool = False):
     """(arcs, ring_arcs, ranked) after keeping ``retain`` of removable vertices per ``by`` group (default shard).
 
+    Share and kind of coordinates may be columns over the shard, so layers that differ in them are one job.
+
     With ``repair``, removed vertices are restored where the simplified borders would cross.
     """
     by = by or ["shard"]
@@ -99,71 +116,40 @@ def crossing_repair(spark: SparkSession, root: str, max_passes: int = 10) -> Dat
     """Simplified arcs of every layer shard with removed vertices restored where borders would cross.
 
     One row per arc: vertex counts of the plain simplification and after the
-    repair, how many vertices were restored, the passes over the layer, the
-    crossings found at first and left at the end in the layer, and the repaired
-    points.
+    repair, how many vertices were restored, the passes made, the crossings found
+    at first and left at the end in all layers, and the repaired points.
     """
-    layer = layer_shards(spark, root, REPAIRED)
-    out = []
-    for name, retain in REPAIRED.items():
-        ranked, _ = _ranked(layer.where(F.col("layer") == name), name == "tract_shapes")
-        thr = retain_threshold(ranked, retain, ["shard"])
-        plain = simplify_arcs(ranked, thr, ["shard"]).select("shard", "arc_id", F.size("points").alias("points_simplified"))
-        arcs, passes = repair_crossings(ranked, thr, ["shard"], max_passes)
-        log = passes.orderBy("pass").collect()
-        out.append(arcs.join(plain, ["shard", "arc_id"]).select(
-            F.lit(name).alias("layer"), "shard", "arc_id", "points_simplified",
-            F.size("points").alias("points_repaired"), "restored",
-            F.lit(len(log)).alias("passes"), F.lit(log[0]["crossings"]).alias("crossings_found"),
-            F.lit(log[-1]["left"]).alias("crossings_left"), "points"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+    ranked, _ = _ranked(layer_shards(spark, root, REPAIRED), in_degrees())
+    thr = cut_lineage(retain_threshold(ranked, share_kept(REPAIRED)))
+    plain = simplify_arcs(ranked, thr).select("shard", "arc_id", F.size("points").alias("points_simplified"))
+    arcs, passes = repair_crossings(ranked, thr, max_passes=max_passes)
+    log = passes.orderBy("pass").collect()
+    return arcs.join(plain, ["shard", "arc_id"]).select(
+        layer_name().alias("layer"), "shard", "arc_id", "points_simplified", F.size("points").alias("points_repaired"), "restored",
+        F.lit(len(log)).alias("passes"), F.lit(log[0]["crossings"]).alias("crossings_found"),
+        F.lit(log[-1]["left"]).alias("crossings_left"), "points")
 
 
 def layer_simplify(spark: SparkSession, root: str) -> DataFrame:
     """Simplified arcs of every layer shard with the vertex counts before and after."""
-    layer = layer_shards(spark, root)
-    out = []
-    for name, retain in RETAIN.items():
-        arcs, _, ranked = simplified_layer(layer.where(F.col("layer") == name), retain, name == "tract_shapes")
-        before = ranked.select("shard", "arc_id", F.size("points").alias("points_before"))
-        out.append(arcs.join(before, ["shard", "arc_id"]).select(
-            F.lit(name).alias("layer"), "shard", "arc_id", "points_before", F.size("points").alias("points_after"),
-            "points"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+    arcs, _, ranked = simplified_layer(layer_shards(spark, root), share_kept(RETAIN), in_degrees())
+    before = ranked.select("shard", "arc_id", F.size("points").alias("points_before"))
+    return arcs.join(before, ["shard", "arc_id"]).select(
+        layer_name().alias("layer"), "shard", "arc_id", "points_before", F.size("points").alias("points_after"), "points")
 
 
 def polygon_assemble(spark: SparkSession, root: str) -> DataFrame:
     """Every feature rebuilt from its layer's simplified shared arcs (null when it collapses)."""
     layer = layer_shards(spark, root)
-    out = []
-    for name, retain in RETAIN.items():
-        feats = layer.where(F.col("layer") == name)
-        arcs, ring_arcs, _ = simplified_layer(feats, retain, name == "tract_shapes")
-        out.append(assemble_polygons(arcs, ring_arcs, feats).withColumn("layer", F.lit(name)))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res.select("layer", "shard", "fid", "geometry")
+    arcs, ring_arcs, _ = simplified_layer(layer, share_kept(RETAIN), in_degrees())
+    return assemble_polygons(arcs, ring_arcs, layer).select(layer_name().alias("layer"), "shard", "fid", "geometry")
 
 
 def arc_quantize(spark: SparkSession, root: str) -> DataFrame:
     """Quantized, delta-encoded arcs of every simplified layer shard, with the shard's transform."""
-    layer = layer_shards(spark, root)
-    out = []
-    for name, retain in RETAIN.items():
-        arcs, _, _ = simplified_layer(layer.where(F.col("layer") == name), retain, name == "tract_shapes")
-        delta, tr = quantize_arcs(arcs)
-        out.append(delta.join(tr, "shard").withColumn("layer", F.lit(name)))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res.select("layer", "shard", "arc_id", "delta", "sx", "sy", "tx", "ty")
+    arcs, _, _ = simplified_layer(layer_shards(spark, root), share_kept(RETAIN), in_degrees())
+    delta, tr = quantize_arcs(arcs)
+    return delta.join(tr, "shard").select(layer_name().alias("layer"), "shard", "arc_id", "delta", "sx", "sy", "tx", "ty")
 
 
 def _to_degrees(arcs: DataFrame) -> DataFrame:
@@ -177,18 +163,14 @@ def _props(df: DataFrame, cols: list[str]) -> DataFrame:
 def topojson_export(spark: SparkSession, root: str) -> DataFrame:
     """TopoJSON lines of every layer shard, simplified at the layer's share, in the layer's own units."""
     layer = layer_shards(spark, root)
-    out = []
-    for name, retain in RETAIN.items():
-        feats = layer.where(F.col("layer") == name)
-        arcs, ring_arcs, _ = simplified_layer(feats, retain, name == "tract_shapes")
+    arcs, ring_arcs, _ = simplified_layer(layer, share_kept(RETAIN), in_degrees())
+    props = []
+    for name in RETAIN:
         attrs = read_table(spark, root, name).drop("geometry")
-        props = feats.select("shard", "fid").join(attrs, "fid")
-        cols = [c for c in attrs.columns if c != "crs"]
-        out.append(topojson_lines(arcs, ring_arcs, _props(props, cols), name))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+        rows = layer.where(F.col("layer") == name).select("shard", "fid").join(attrs, "fid")
+        # Layers have different attributes, so each writes its own text.
+        props.append(_props(rows, [c for c in attrs.columns if c != "crs"]).withColumn("properties", properties_text()))
+    return topojson_lines(arcs, ring_arcs, reduce(DataFrame.unionByName, props), layer_name())
 
 
 def _boundaries(spark: SparkSession, root: str) -> list[tuple[str, DataFrame, DataFrame, DataFrame]]:
@@ -246,18 +228,36 @@ def election_maps(spark: SparkSession, root: str, office: str = "U.S. Rep 27") -
 
 def tract_maps(spark: SparkSession, root: str, plan: str = "CP2006D", district: int = 27) -> DataFrame:
     """Per tract vintage: tracts meeting the district with Hispanic adult shares, simplified to 2%."""
-    out = []
     vintages = [r[0] for r in read_table(spark, root, "tract_shapes").select("vintage").distinct().collect()]
-    for vintage in sorted(v for v in vintages if v is not None):
-        t = cut_lineage(tract_share_features(spark, root, plan, district, vintage).withColumn(
-            "shard", F.lit(f"tracts_{vintage}")))
-        arcs, ring_arcs, _ = simplified_layer(t.select("shard", "fid", "geometry"), 0.02, spherical=True)
-        props = t.select("shard", "fid", F.struct("geo_label", "hisp_perc").alias("properties"))
-        out.append(topojson_lines(arcs, ring_arcs, props, "tracts"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+    found = [tract_share_features(spark, root, plan, district, vintage).withColumn("shard", F.lit(f"tracts_{vintage}"))
+             for vintage in sorted(v for v in vintages if v is not None)]
+    t = cut_lineage(reduce(DataFrame.unionByName, found))
+    arcs, ring_arcs, _ = simplified_layer(t.select("shard", "fid", "geometry"), 0.02, spherical=True)
+    props = t.select("shard", "fid", F.struct("geo_label", "hisp_perc").alias("properties"))
+    return topojson_lines(arcs, ring_arcs, props, "tracts")
+
+
+def publish_maps(lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Stores one document per shard in ``out``, or in a new folder under the session's checkpoint folder, and returns its lines."""
+    lines = cut_lineage(lines)
+    write_topojson(lines, out or _checkpoint_folder(lines.sparkSession, "maps"))
+    return lines
+
+
+def publish_layer_maps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the map of every layer shard."""
+    return publish_maps(topojson_export(spark, root), out)
+
+
+def publish_election_maps(spark: SparkSession, root: str, out: str | None = None, office: str = "U.S. Rep 27") -> DataFrame:
+    """Stores the contest's map of every election year."""
+    return publish_maps(election_maps(spark, root, office), out)
+
+
+def publish_tract_maps(spark: SparkSession, root: str, out: str | None = None, plan: str = "CP2006D",
+                       district: int = 27) -> DataFrame:
+    """Stores the district's map of every tract vintage."""
+    return publish_maps(tract_maps(spark, root, plan, district), out)
 
 
 def _checkpoint_folder(spark: SparkSession, name: str) -> str:
@@ -293,7 +293,6 @@ def publish_boundary_maps(spark: SparkSession, root: str, out: str | None = None
     import os
 
     from ..sources.shapefile import export_shapefiles
-    from ..sources.topojson import write_topojson
 
     out = out or _checkpoint_folder(spark, "boundaries")
     boundaries = _boundaries(spark, root)

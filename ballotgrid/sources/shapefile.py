@@ -364,6 +364,19 @@ def _text_of(path: str) -> str | None:
         return f.read()
 
 
+def _encoding(code_page: bytes | None) -> str:
+    """How text is written, from the contents of a code page file; ISO-8859-1 without one."""
+    return "utf-8" if b"UTF-8" in (code_page or b"").upper().replace(b"UTF8", b"UTF-8") else "iso-8859-1"
+
+
+def _encoding_of(stem: str) -> str:
+    for suffix in (".cpg", ".CPG"):
+        if os.path.exists(stem + suffix):
+            with open(stem + suffix, "rb") as f:
+                return _encoding(f.read())
+    return _encoding(None)
+
+
 SHAPES = T.StructType([
     T.StructField("set_id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("record", T.LongType()),
     T.StructField("crs", T.StringType()), T.StructField("geometry", GEOMETRY),
@@ -381,7 +394,7 @@ def read_sets(sets: DataFrame, shapes_per_batch: int = 1000) -> DataFrame:
         index = np.frombuffer(row["shx"] or b"", dtype=">i4")[25:].reshape(-1, 2)
         dbf = row["dbf"]
         n, head_len, rec_len, fields = _dbf_fields(io.BytesIO(dbf)) if dbf else (0, 0, 0, [])
-        encoding = "utf-8" if b"UTF-8" in (row["cpg"] or b"").upper() else "iso-8859-1"
+        encoding = _encoding(row["cpg"])
         crs = _crs_of((row["prj"] or b"").decode("ascii", "replace"))
         for record, (offset, words) in enumerate(index.tolist()):
             attributes = None
@@ -407,6 +420,37 @@ def read_sets(sets: DataFrame, shapes_per_batch: int = 1000) -> DataFrame:
     return sets.select("set_id", "name", "shp", "shx", "dbf", "prj", "cpg").mapInArrow(read, SHAPES)
 
 
+def read_attributes(sets: DataFrame, rows_per_batch: int = 10_000) -> DataFrame:
+    """(set_id, record, attributes) of every attribute row of shapefile sets held as bytes, as written.
+
+    ``record`` is the row's number in its table, from 1; rows marked deleted are left out. ``attributes`` maps field
+    names in lower case to text without the blanks around it; of fields with one name the first counts.
+    """
+    def rows(row):
+        dbf = row["dbf"]
+        n, head_len, rec_len, fields = _dbf_fields(io.BytesIO(dbf)) if dbf else (0, 0, 0, [])
+        encoding = _encoding(row["cpg"])
+        for record in range(n):
+            raw = dbf[head_len + record * rec_len:head_len + (record + 1) * rec_len]
+            if not raw or raw[:1] == b"*":
+                continue
+            values, at = {}, 1
+            for name, _, width, _ in fields:
+                values.setdefault(name.lower(), raw[at:at + width].decode(encoding, "replace").strip(" \0"))
+                at += width
+            yield {"set_id": row["set_id"], "record": record + 1, "attributes": list(values.items())}
+
+    def read(batches):
+        import pyarrow as pa
+
+        schema = pa.schema([("set_id", pa.int64()), ("record", pa.int32()), ("attributes", pa.map_(pa.string(), pa.string()))])
+        found = (r for batch in batches for k in range(batch.num_rows) for r in rows(batch.slice(k, 1).to_pylist()[0]))
+        while some := list(itertools.islice(found, rows_per_batch)):
+            yield pa.RecordBatch.from_pylist(some, schema=schema)
+
+    return sets.select("set_id", "dbf", "cpg").mapInArrow(read, "set_id long, record int, attributes map<string,string>")
+
+
 try:
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 except ImportError:
@@ -476,6 +520,7 @@ if DataSource is not None:
                 shp = files.enter_context(open(stem + ".shp", "rb"))
                 dbf = files.enter_context(open(stem + ".dbf", "rb")) if os.path.exists(stem + ".dbf") else None
                 n, head_len, rec_len, fields = _dbf_fields(dbf) if dbf else (0, 0, 0, [])
+                encoding = _encoding_of(stem)
                 for record, (offset, words) in enumerate(index, partition.start):
                     attributes = {}
                     if record < n:
@@ -483,7 +528,7 @@ if DataSource is not None:
                         raw = dbf.read(rec_len)
                         if raw[:1] == b"*":
                             continue
-                        attributes = _attributes(raw, fields)
+                        attributes = _attributes(raw, fields, encoding)
                     shp.seek(offset * 2 + 8)
                     yield (os.path.basename(stem), record, crs, _polygon(shp.read(words * 2)),
                            *[attributes.get(c) for c in names])
