@@ -66,7 +66,7 @@ def drop_shared_lines(documents: DataFrame, min_length: int = 40, min_documents:
             lambda at: F.get(all_lines, at)), "\n")).alias("kept")))
     return both.select(F.col("t.doc_id").alias("doc_id"), F.element_at(parts, 1).alias("p"), "gone", "others").select(
         "doc_id", F.col("p.kept").alias("text"), F.col("p.n").cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_dropped"),
         *(F.col("others")[c].alias(c) for c in carried))
 
 

@@ -150,7 +150,8 @@ def mix(documents: DataFrame, quota: dict[str | None, int], passes: int = 2, see
         F.first("whole").alias("whole"), F.coalesce(F.max(F.when(fits, F.col("bucket"))), F.lit(-1)).alias("last_whole"),
         F.max(F.when(~fits & (F.col("rest") > 0) & (F.col("n_before") < WEIGHED), F.col("bucket"))).alias("last_weighed"),
         (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("upto"))), F.lit(0))).alias("room"))
-    rows = rows.join(cut_lineage(cuts), "sources")
+    # At most MOST_SETS rows.
+    rows = rows.join(F.broadcast(cut_lineage(cuts)), "sources")
     weighed = (F.col("bucket") > F.col("last_whole")) & (F.col("bucket") <= F.coalesce("last_weighed", F.lit(-1)))
     more = (F.col("bucket") <= F.col("last_whole")) & (F.col("size") > 0)
     settled = rows.where(~weighed).select("doc_id", "sources", "size", (
@@ -183,4 +184,4 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     target = targets(sizes)
     known = spark.createDataFrame([([s], sizes[s], target[s]) for s in sizes], "sources array<string>, source_size long, target double")
     mixed = mix(docs, {s: round(t) for s, t in target.items()})
-    return mixed.join(known, "sources").select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.join(F.broadcast(known), "sources").select("doc_id", "size", "source_size", "target", "taken")

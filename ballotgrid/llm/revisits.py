@@ -72,7 +72,8 @@ def resolve_revisits(records: DataFrame, span: str = "day") -> DataFrame:
 
     A response counts as earlier only with an earlier time; of responses with one
     time the largest record_id is taken.  A revisit without url or time is
-    ``missing``.  Repeated revisits give a row each; other columns are not read.
+    ``missing``.  Repeated revisits give a row each, repeated responses count once;
+    other columns are not read.
     """
     rows = records.select("record_id", canonical_url(F.col("url")).alias("url"), "captured_at", "kind", "status",
                           F.col("headers").cast(HEADERS).alias("headers"))
@@ -91,16 +92,18 @@ def resolve_revisits(records: DataFrame, span: str = "day") -> DataFrame:
     spans = marks.groupBy("url", "span").agg(F.max("latest").alias("latest")).withColumn("earlier", F.max("latest").over(
         Window.partitionBy("url").orderBy("span").rowsBetween(Window.unboundedPreceding, -1))).drop("latest")
     found = cut_lineage(within.where(F.col("latest").isNull()).join(spans, ["url", "span"]).select(
-        "url", "captured_at", F.coalesce("own", "earlier")["id"].alias("id")))
+        "url", "captured_at", F.coalesce("own", "earlier").alias("r")).select("url", "captured_at", "r.id", "r.at"))
     matched = revisits.drop("span", "kind", "status").join(found, ["url", "captured_at"], "left")
     # Revisits without a response share the null id; the second key spreads them over the tasks of the join.
     matched = matched.withColumn("spread", F.when(F.col("id").isNull(), F.xxhash64("record_id")).otherwise(0))
-    stored = full.select(F.col("record_id").alias("id"), F.col("headers").alias("stored"), F.lit(0).cast("long").alias(
-        "spread")).dropDuplicates(["id"])
+    # A record_id may be repeated, so address and time tell the response as well.
+    key = ["id", "url", "at", "spread"]
+    stored = full.select(F.col("record_id").alias("id"), "url", F.col("captured_at").alias("at"), F.lit(0).cast("long").alias("spread"),
+                         F.col("headers").alias("stored")).groupBy(*key).agg(F.min("stored").alias("stored"))
     verdict = F.when(F.col("id").isNull(), "missing").otherwise(F.element_at(F.create_map(
         *map(F.lit, ("match", "resolved", "none", "unverified", "mismatch", "mismatch"))),
         validator_state(F.col("stored"), F.col("headers"))))
     usable = F.col("state").isin("resolved", "unverified")
-    return matched.join(stored, ["id", "spread"], "left").withColumn("state", verdict).select(
+    return matched.join(stored, key, "left").withColumn("state", verdict).select(
         "record_id", "url", "captured_at", F.when(usable, F.col("id")).alias("response_id"), "state",
         F.when(usable, merged_headers(F.col("stored"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"))

@@ -31,10 +31,10 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 
 _TERM = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"'`,;(){}\[\]<>+]++)"""
-# Brackets are read up to a fixed length, so that many open ones take no longer.
-_INNER = r"[^\[\]<>\n=]{1,99}+"
+# Brackets are read up to a length that no type has, so that very many open ones take no longer.
+_INNER = r"[^\[\]<>\n=]{1,999}+"
 _NAMED = (rf"[&*]?(?:'\w++\x20)?[A-Za-z_][\w.]*+"
-          rf"(?:\[(?:{_INNER}|\[{_INNER}\]){{0,9}}+\]|<(?:{_INNER}|<{_INNER}>){{0,9}}+>)?+[?!]?")
+          rf"(?:\[(?:{_INNER}|\[{_INNER}\]){{0,99}}+\]|<(?:{_INNER}|<{_INNER}>){{0,99}}+>)?+[?!]?")
 #: A declared type between a name and its value, as in ``name: str = "..."``.
 _TYPE = rf"[\x20\t]*+:[\x20\t]*+{_NAMED}(?:[\x20\t]*+\|[\x20\t]*+{_NAMED}){{0,9}}+(?=[\x20\t]*+=(?![=>]))"
 ASSIGNMENT = re.compile(
@@ -50,10 +50,10 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "sec
 #: Words that make a name describe a credential instead of holding one.
 DESCRIBING = {"length", "len", "count", "size", "min", "max", "path", "file", "url", "uri", "id", "field", "label",
               "hint", "type", "format", "policy", "expiry", "ttl", "timeout", "regex", "placeholder"}
-#: Texts that stand for a credential; single template marks also occur in passwords.
+#: Texts that stand for a credential; single template marks, and such words within others, also occur in passwords.
 PLACEHOLDER = re.compile(
     r"\$\{[^{}]*\}|\{\{[^{}]*\}\}|\A(?:\$[A-Za-z_][\w.:-]*|\$\([^()]*\)|%\w+%|%\(\w+\)s|<[^<>]+>|\{[^{}]*\})\Z"
-    r"|(?i:your|example|changeme|placeholder|null|none|true|false|undefined)|(.)\1{5}")
+    r"|(?i:(?<![A-Za-z0-9])(?:your|example|changeme|placeholder|null|none|true|false|undefined)(?![A-Za-z0-9]))|(.)\1{5}")
 
 FOUND = "array<struct<kind:string,start:int,end:int,name:string,score:double>>"
 _FOUND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
@@ -90,7 +90,7 @@ def assigned_literals(text: str, threshold: float = 0.6) -> list[tuple[str, int,
                 literals.append((term.start() + 1, term.end() - 1))
             elif term[0] in known:
                 references.append(known[term[0]])
-            else:
+            elif text[term.end():term.end() + 1] != "(":  # else the name of a function
                 literals.append(term.span())
         known[m[1]] = len(values)
         values.append((literals, references))

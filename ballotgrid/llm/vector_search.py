@@ -75,7 +75,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 819
     finds its own vec_id; ties go to the smaller vec_id; fewer candidates than k
     give fewer rows.  Rows with a null id or null units take no part, and
     vectors are compared only with vectors of the same length.  Rows that repeat
-    a vec_id are compared once each; other columns are not read.
+    a vec_id are candidates once each; equal queries are one, and different queries
+    with one vec_id share its ranks.  Other columns are not read.
     """
     def dealt(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
         rows = rows.select(F.col("vec_id").cast("long"), "units", F.size("units").alias("length")).where(
@@ -84,6 +85,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 819
         # The units take part in the hash so that rows with one id are not all in one block.
         return rows.withColumn("own", F.pmod(F.xxhash64("vec_id", "units"), F.lit(blocks))), blocks
 
+    queries = queries.select("vec_id", "units").distinct()
     (c, c_blocks), (q, q_blocks) = dealt(vectors, block), dealt(queries, query_block)
     c = c.withColumn("q_block", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))).withColumnRenamed("own", "c_block")
     q = q.withColumn("c_block", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)))).withColumnRenamed("own", "q_block")

@@ -42,3 +42,19 @@ def test_benchmark_items_take_only_their_own_row(spark, documents, tmp_path):
     rows = [(5, words(9), "aa"), (5, words(2), "bb"), (None, words(9), "cc"), (None, words(3), "dd")]
     got = kept(corpus_pipeline.without_benchmark(spark, documents(rows), str(tmp_path)))
     assert got == sorted([rows[1], rows[3]], key=str)
+
+
+def test_documents_stay_when_none_has_a_language(spark, documents):
+    rows = [(1, words(1), None), (2, "", None), (3, None, None)]
+    made = documents([(i, text or "", lang) for i, text, lang in rows])
+    assert len(kept(corpus_pipeline.known_language(spark, made, ""))) == 3
+
+
+def test_known_language_drops_what_is_none(spark, documents):
+    # Two made-up languages with letters of their own.
+    def text(letters: str, seed: int) -> str:
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
+
+    rows = [(i, text("abcde" if i % 2 else "vwxyz", i), "aa" if i % 2 else "vv") for i in range(120)] + [(500, "123 456", "aa")]
+    assert [r[0] for r in sorted(kept(corpus_pipeline.known_language(spark, documents(rows), "")))] == list(range(120))

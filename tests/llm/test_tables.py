@@ -24,6 +24,8 @@ def test_nearest_equals_comparing_all(spark):
         wanted |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert {tuple(r) for r in got} == wanted
     assert vector_search.nearest(rows.limit(0), rows.limit(0)).count() == 0
+    one = rows.where("vec_id = 50")
+    assert {tuple(r) for r in vector_search.nearest(rows, one.unionByName(one)).collect()} == {x for x in wanted if x[0] == 50}
 
 
 def test_shards_are_even_gapless_and_stable(spark, tmp_path):
@@ -68,3 +70,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
         8: ("missing", None), 10: ("resolved", 4), 11: ("missing", None), 12: ("missing", None)}
     assert {h.name: h.value for h in got[2].headers} == {"ETag": '"one"', "Content-Length": "10", "X": "new"}
     assert revisits.resolve_revisits(records.limit(0)).count() == 0
+    # Responses for two addresses with one record_id.
+    twice = [record(1, 0, "response"), record(1, 0, "response", url="http://other.example/", tag='"three"'), record(2, 1, "revisit")]
+    row, = revisits.resolve_revisits(spark.createDataFrame(twice + twice[:1], records.schema)).collect()
+    assert (row.state, row.response_id) == ("resolved", 1)
