@@ -25,8 +25,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognised language; texts without letters or of unclear language go."""
+    """Documents in a recognised language; texts without letters or of unclear language go.
+
+    Without any document labelled with its language there is nothing to recognise, and all stay.
+    """
     model = train(docs.where(~held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.select(*COLUMNS)
     rejected = identify(by_row(docs), model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
     return without(docs, rejected.select("doc_id"))
 
