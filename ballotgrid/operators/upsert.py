@@ -1,8 +1,8 @@
 """Keyed current-results table for election returns.
 
-The table keeps, per result (election_year, cntyvtd, trimmed office,
-candidate), the distinct raw rows at its latest ``report_ts``.  Merging is
-then a union followed by the same reduction, which is associative,
+Of every batch the table keeps, per result (election_year, cntyvtd, trimmed
+office, candidate), the distinct raw rows at the latest ``report_ts``.  Reading
+it reduces the rows of all batches in the same way, which is associative,
 commutative and idempotent: batches may arrive in any order, overlap, or be
 replayed after a failure without changing the result.  The published view
 collapses those rows to one per result.
@@ -42,65 +42,32 @@ def current_results(rows: DataFrame) -> DataFrame:
 
 
 class CurrentResultsTable:
-    """A Parquet table, by election year, that raw return batches are merged into.
+    """An ordinary Parquet table by election year that raw return batches are added to.
 
-    Every merge writes the years of its batch to a new folder. A year's rows are those in the newest folder that a
-    finished merge wrote it to, so a merge that fails on the way changes nothing and can be repeated. One writer at a
-    time. Folders that this object wrote itself are removed once later merges have replaced all their years: read what
-    ``state`` and ``current`` return before the next merge.
+    A merge only adds the batch's own latest rows, whatever the table holds
+    already, so a correction costs as much as its batch.  Rows that later ones
+    replace stay in the table, which is never larger than the returns
+    themselves.  Opening a table creates it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.written: list[str] = []
-
-    def _hadoop(self, path: str):
-        """The file system of a path and the path as it knows it."""
-        at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), at
-
-    def _names(self, path: str) -> list[str]:
-        fs, at = self._hadoop(path)
-        return sorted(f.getPath().getName() for f in fs.listStatus(at)) if fs.exists(at) else []
-
-    def _years(self) -> dict[str, str]:
-        """Merge folder of each year's partition."""
-        newest: dict[str, str] = {}
-        for merge in self._names(self.path):
-            names = self._names(f"{self.path}/{merge}")
-            if "_SUCCESS" in names:
-                newest |= {name: merge for name in names if name.startswith("election_year=")}
-        return newest
-
-    def state(self, years: list[int] | None = None) -> DataFrame:
-        """The latest raw rows of all results, or of those of some years."""
-        schema = SCHEMAS["vote_returns"]
-        rows = self.spark.createDataFrame([], schema)
-        wanted = None if years is None else {f"election_year={y}" for y in years}
-        newest = {name: merge for name, merge in self._years().items() if wanted is None or name in wanted}
-        for merge in sorted(set(newest.values())):
-            folder = f"{self.path}/{merge}"
-            parts = [f"{folder}/{name}" for name, m in newest.items() if m == merge]
-            rows = rows.unionByName(self.spark.read.schema(schema).option("basePath", folder).parquet(*parts))
-        return rows
+        self.merge(spark.createDataFrame([], SCHEMAS["vote_returns"]))
 
     def merge(self, batch: DataFrame) -> None:
-        cols = SCHEMAS["vote_returns"].fieldNames()
-        batch = batch.select(*cols)
-        years = [r[0] for r in batch.select("election_year").distinct().collect()]
-        if not years:
-            return
-        merges = self._names(self.path)
-        name = f"merge-{int(merges[-1].split('-')[1]) + 1 if merges else 0:010d}"
-        latest_rows(self.state(years).unionByName(batch)).select(*cols).write.partitionBy("election_year").parquet(
-            f"{self.path}/{name}")
-        self.written.append(name)
-        in_use = set(self._years().values())
-        for old in [m for m in self.written if m not in in_use]:
-            fs, at = self._hadoop(f"{self.path}/{old}")
-            fs.delete(at, True)
-            self.written.remove(old)
+        """Adds a batch; one that fails on the way adds nothing and can be repeated, as can one that did not."""
+        columns = SCHEMAS["vote_returns"].fieldNames()
+        latest_rows(batch.select(*columns)).select(*columns).write.mode("append").partitionBy("election_year").parquet(self.path)
+
+    def state(self, years: list[int | None] | None = None) -> DataFrame:
+        """The latest raw rows of all results, or of those of some years."""
+        rows = self.spark.read.schema(SCHEMAS["vote_returns"]).parquet(self.path).select(*SCHEMAS["vote_returns"].fieldNames())
+        if years is not None:
+            year = F.col("election_year")
+            rows = rows.where(year.isin([y for y in years if y is not None]) | (year.isNull() if None in years else F.lit(False)))
+        return latest_rows(rows)
 
     def current(self) -> DataFrame:
+        """One row per result."""
         return collapse_current(self.state())
