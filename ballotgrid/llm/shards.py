@@ -18,18 +18,26 @@ from ..session import ensure_checkpoint_dir
 from ..sources.tables import table_path
 
 SLOTS = 4096
+#: Equal records written out at a time.
+COPIES = 10_000
 
 
 def with_slots(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
     """(doc_id, size, text_crc32, virtual_slot); a size is the UTF-8 bytes of the text and 16 for the record.
 
-    A null text has no bytes.  The hash covers id, size and checksum, so rows
-    that repeat an id or have none spread out unless they are equal.
+    A null text has no bytes.  The hash covers id, size and checksum, and the
+    number of the copy among equal records, so that these spread out too.
     """
     text = F.coalesce("text", F.lit(""))
     records = documents.select(F.col("doc_id").cast("long"), (F.octet_length(text) + F.lit(16)).cast("long").alias("size"),
                                F.crc32(text.cast("binary")).alias("text_crc32"))
-    return records.withColumn("virtual_slot", F.pmod(F.xxhash64(*records.columns), F.lit(slots)).cast("int"))
+    # Equal records are counted and written out again, in blocks, so that no array grows with their number.
+    last = F.count("*") - 1
+    blocks = records.groupBy(*records.columns).agg(last.alias("last")).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("last") / COPIES), F.lit(1).cast("long"))).alias("block"))
+    first = F.col("block") * COPIES
+    copies = blocks.select(*records.columns, F.explode(F.sequence(first, F.least("last", first + COPIES - 1))).alias("copy"))
+    return copies.withColumn("virtual_slot", F.pmod(F.xxhash64(*copies.columns), F.lit(slots)).cast("int")).drop("copy")
 
 
 def slot_totals(records: DataFrame) -> DataFrame:

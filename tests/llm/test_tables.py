@@ -47,6 +47,16 @@ def test_shards_are_even_gapless_and_stable(spark, tmp_path):
     assert shards.edit_slot_map(totals.limit(0), 4).count() == 0
 
 
+def test_equal_rows_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(shards, "COPIES", 7)
+    records = shards.with_slots(spark.range(3000).selectExpr("1L doc_id", "'same text' text"))
+    totals = shards.slot_totals(records)
+    placed = shards.assign_shards(records, totals, shards.edit_slot_map(totals, 8)).groupBy("shard").agg(
+        F.count("*").alias("n"), F.countDistinct("slot").alias("places"), F.max("slot").alias("last")).collect()
+    assert sum(r.n for r in placed) == 3000 and max(r.n for r in placed) < 1.1 * 3000 / 8
+    assert all(r.n == r.places == r.last + 1 for r in placed)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     start = datetime(2024, 1, 1, 12)
 
