@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geometry import feature_measures, lcc_forward_sql, to_lcc, to_lonlat
 from ..functions.numeric import district_number, ratio, whole_percent
+from ..operators.attributes import attach_attributes
 from ..operators.returns import tally
 from ..operators.spatial import containing_polygons, intersecting_pairs
 from ..sources.census import ADULT_CELLS, age_rows, cell_sum
@@ -65,8 +66,8 @@ def tract_share_features(spark: SparkSession, root: str, plan: str = "CP2006D",
     t = district_tracts(spark, root, plan, district, vintage)
     s = tract_hispanic_share(spark, root).where(F.col("census_year") == census_year).select(
         F.col("geo_id2").alias("geoid"), F.col("geo_display_label").alias("geo_label"),
-        F.col("hispanic_pop_perc").alias("hisp_perc")).dropDuplicates(["geoid"])
-    return t.join(s, "geoid", "left").select("fid", "geoid", "geo_label", "hisp_perc", "geometry")
+        F.col("hispanic_pop_perc").alias("hisp_perc"))
+    return attach_attributes(t, s, "geoid", ["geo_label"]).select("fid", "geoid", "geo_label", "hisp_perc", "geometry")
 
 
 def adults_by_tract(spark: SparkSession, root: str, table: str, name: str) -> DataFrame:
@@ -185,8 +186,8 @@ def vote_by_hispanic_band(spark: SparkSession, root: str, office: str = "Preside
     a = precinct_tract_assignment(spark, root, vintage)
     pick = a.groupBy("cntyvtd").agg(F.min_by("geoid", "fid").alias("geoid"))
     share = tract_hispanic_share(spark, root).where(F.col("census_year") == vintage).select(
-        F.col("geo_id2").alias("geoid"), "hispanic_share").dropDuplicates(["geoid"])
-    j = per.join(pick, "cntyvtd", "left").join(share, "geoid", "left")
+        F.col("geo_id2").alias("geoid"), "hispanic_share")
+    j = attach_attributes(per.join(pick, "cntyvtd", "left"), share, "geoid", ["hispanic_share"])
     band = F.when(F.col("hispanic_share").isNotNull(), F.least(F.floor(F.col("hispanic_share") * 10), F.lit(9)))
     g = j.withColumn("band", band.cast("int")).groupBy("band").agg(
         F.count("*").alias("precincts"), F.sum("total_votes").cast("long").alias("total_votes"),
