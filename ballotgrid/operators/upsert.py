@@ -58,7 +58,9 @@ class CurrentResultsTable:
     def merge(self, batch: DataFrame) -> None:
         """Adds a batch; one that fails on the way adds nothing and can be repeated, as can one that did not."""
         columns = SCHEMAS["vote_returns"].fieldNames()
-        latest_rows(batch.select(*columns)).select(*columns).write.mode("append").partitionBy("election_year").parquet(self.path)
+        # In the order of the key, so that equal text lies together and both files and later exchanges stay small.
+        rows = latest_rows(batch.select(*columns)).select(*columns).sortWithinPartitions(*RESULT_KEY)
+        rows.write.mode("append").partitionBy("election_year").parquet(self.path)
 
     def state(self, years: list[int | None] | None = None) -> DataFrame:
         """The latest raw rows of all results, or of those of some years."""

@@ -147,6 +147,22 @@ def test_precinct_results_plan_shuffles_only_partial_aggregates(spark, odd):
         assert re.search(r"HashAggregate\(keys=.*functions=\[(partial_|\])", lines[i + 1]), lines[i + 1]
 
 
+@pytest.fixture
+def few_returns(spark, tmp_path):
+    """A folder with three returns made up for the test, one of them without votes."""
+    at = dt.datetime(2020, 11, 3, 20)
+    rows = [(year, at, "A", "1", "0001", "10001", "President", "X", "R", "N", votes)
+            for year, votes in ((2016, 5), (2020, 7), (2020, None))]
+    spark.createDataFrame(rows, SCHEMAS["vote_returns"]).write.parquet(str(tmp_path / "vote_returns.parquet"))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("job", [R.returns_upsert])
+def test_whole_returns_are_moved_once(spark, few_returns, job):
+    plan = job(spark, few_returns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_contest_filter_reaches_the_scan(spark, odd):
     plan = E.precinct_results(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(office,U.S. Rep 27)" in plan
