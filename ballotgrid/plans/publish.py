@@ -29,6 +29,13 @@ def read_back(like: DataFrame, path: str) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """The same rows from a new Parquet folder under the shared checkpoint folder, far smaller than a checkpoint."""
+    path = target(df.sparkSession, None, "stored")
+    df.write.parquet(path)
+    return read_back(df, path)
+
+
 def write_parts(df: DataFrame, out: str, *by: str) -> None:
     """Parquet partitioned by the given columns; only the partitions in ``df`` are replaced."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(out)
@@ -59,8 +66,8 @@ def tract_hispanic_share(spark: SparkSession, root: str, out: str | None = None)
 
 def all_contest_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Precinct results of every contest, stored by election year and office."""
-    # Not read back: a partition cannot tell an empty office from a missing one.
-    results = cut_lineage(elections.all_contest_results(spark, root))
+    # The parts are not read back, as a partition cannot tell an empty office from a missing one.
+    results = stored_once(elections.all_contest_results(spark, root))
     # A fixed number of tasks: each contest is a file of its own, and small results would all be written by one task.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_parts(results.repartition(tasks, "election_year", "office"), target(spark, out, "contests"), "election_year", "office")
