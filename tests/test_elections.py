@@ -163,6 +163,13 @@ def test_whole_returns_are_moved_once(spark, few_returns, job):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize("job", [E.contest_totals])
+def test_summaries_of_whole_returns_read_them_once_without_copies(spark, few_returns, job):
+    plan = job(spark, few_returns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == plan.count("FileScan") == 1
+    assert "Join" not in plan and "Expand" not in plan
+
+
 def test_contest_filter_reaches_the_scan(spark, odd):
     plan = E.precinct_results(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(office,U.S. Rep 27)" in plan
