@@ -71,7 +71,7 @@ def vote_polarization(spark: SparkSession, root: str, vintage: int = 2020) -> Da
     share = tract_hispanic_share(spark, root).where(F.col("census_year") == vintage).groupBy(
         F.col("geo_id2").alias("geoid")).agg(F.max("hispanic_share").alias("h"))
     places = tract.join(share, "geoid").where(F.col("h").isNotNull()).select("cntyvtd", "h")
-    votes = current_tally(returns_of(spark, root), ["election_year", "office", "cntyvtd"]).withColumn(
+    votes = current_tally(returns_of(spark, root), ["election_year", "office", "cntyvtd"], whole=True).withColumn(
         "n", F.col("rep_votes") + F.col("dem_votes"))
     known = votes.join(places, "cntyvtd", "left").withColumn("used", F.col("h").isNotNull() & (F.col("n") > 0))
     used = known.select("election_year", "office", *[F.when(F.col("used"), c).alias(n) for n, c in (
