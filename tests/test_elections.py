@@ -157,7 +157,7 @@ def few_returns(spark, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [R.returns_upsert, E.all_contest_results])
+@pytest.mark.parametrize("job", [R.returns_upsert, E.all_contest_results, E.precinct_party_votes])
 def test_whole_returns_are_moved_once(spark, few_returns, job):
     plan = job(spark, few_returns)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
