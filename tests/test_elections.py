@@ -163,7 +163,7 @@ def test_whole_returns_are_moved_once(spark, few_returns, job):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
-@pytest.mark.parametrize("job", [E.contest_totals, E.correction_audit, E.uncontested_contests, E.incumbent_share])
+@pytest.mark.parametrize("job", [E.contest_totals, E.correction_audit, E.uncontested_contests, E.incumbent_share, E.contest_winners])
 def test_summaries_of_whole_returns_read_them_once_without_copies(spark, few_returns, job):
     plan = job(spark, few_returns)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_COL") == plan.count("FileScan") == 1
