@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import strip_zeros
@@ -12,6 +12,8 @@ from ..operators.upsert import current_results
 from ..sources.tables import SCHEMAS, read_table
 
 RETURN_COLUMNS = SCHEMAS["vote_returns"].fieldNames()
+#: Files that a task keeps open at once, one for each election year.
+MOST_YEARS = 32
 
 
 def invalid_reason():
@@ -44,23 +46,27 @@ def returns_ingest(spark: SparkSession, root: str) -> DataFrame:
 def publish_returns(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Writes valid rows partitioned by election year and the quarantine with reasons; returns the counts.
 
-    The classified scan is materialised once, so the three counts and both
-    outputs come from one read of the raw table.
+    Rows go straight from the scan to the files of their years: nothing is kept in memory, and a task need not sort
+    its rows by year as long as they are of at most ``MOST_YEARS`` years.
     """
-    classified = classify_returns(read_table(spark, root, "vote_returns")).persist()
+    seen = Observation()
+    rejected = F.col("reason").isNotNull()
+    classified = classify_returns(read_table(spark, root, "vote_returns"))
+    counted = classified.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(~rejected).alias("kept"),
+                                 F.count_if(rejected).alias("quarantined"))
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers, None)
+    spark.conf.set(writers, str(MOST_YEARS))
     try:
-        (clean_returns(classified).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (clean_returns(counted).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("election_year").parquet(os.path.join(out, "returns")))
-        quarantine = classified.where(F.col("reason").isNotNull())
-        quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-        counts = classified.groupBy().agg(
-            F.count("*").alias("read"),
-            F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("kept"),
-            F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("quarantined"),
-        ).first()
     finally:
-        classified.unpersist()
-    return {k: int(counts[k] or 0) for k in ("read", "kept", "quarantined")}
+        if before is None:
+            spark.conf.unset(writers)
+        else:
+            spark.conf.set(writers, before)
+    classified.where(rejected).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    return {k: int(seen.get[k]) for k in ("read", "kept", "quarantined")}
 
 
 def returns_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -170,6 +170,20 @@ def test_summaries_of_whole_returns_read_them_once_without_copies(spark, few_ret
     assert "Join" not in plan and "Expand" not in plan
 
 
+def test_loaded_returns_are_not_kept_in_memory(spark, few_returns, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    def kept(*_):
+        raise AssertionError("rows are kept in memory")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", kept)
+    monkeypatch.setattr(DataFrame, "persist", kept)
+    counts = R.publish_returns(spark, few_returns, str(tmp_path))
+    assert counts == {"read": 3, "kept": 2, "quarantined": 1}
+    for name, part in (("kept", "returns"), ("quarantined", "quarantine")):
+        assert counts[name] == spark.read.parquet(str(tmp_path / part)).count()
+
+
 def test_contest_filter_reaches_the_scan(spark, odd):
     plan = E.precinct_results(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(office,U.S. Rep 27)" in plan
