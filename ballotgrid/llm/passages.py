@@ -7,6 +7,10 @@ their pairs.  The seeds that two documents share are chained in order, with a
 cost for gaps, through a Fenwick tree; the texts of each chain are then aligned
 word by word.  A chain over too much different text is split at its widest gaps,
 and a passage that reaches the end of the text it was given gets more of it.
+
+Smaller documents may hold a passage in pieces only, each too short by itself.
+Where chains lie side by side and no passage holds them together, the text is
+searched once more for equal runs of a passage's whole length.
 """
 
 from __future__ import annotations
@@ -347,10 +351,11 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, similarity: flo
     """(doc_id, start, end, other_id, other_start, other_end, n_words, similarity) of passages two documents share.
 
     Each document that holds a passage is paired with the smallest doc_id that
-    holds the same seeds, so copies are not written as pairs of each other.  A
-    passage is missed where smaller documents hold different pieces of it and
-    none holds it whole.  Places are in code points, end exclusive; words are
-    compared with A-Z lowered.
+    holds the same seeds, so copies are not written as pairs of each other.
+    Where smaller documents hold only pieces of a passage, it is searched again
+    by runs of ``min_words`` equal words, so that its whole holders are paired.
+    Places are in code points, end exclusive; words are compared with A-Z
+    lowered.
 
     Rows with a null id or text take no part.  Rows that repeat a doc_id count
     as one document, whose passages may lie in any of its texts.  Repeats within
@@ -359,15 +364,36 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, similarity: flo
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(
         F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    chained = _chained(_sown(texts.select("doc_id", F.lit(0).alias("low"), "text")))
+    found = _passages(texts, chained, similarity, min_words)
+    pieced = cut_lineage(_pieced(chained, found, min_words))
+    n = pieced.count()
+    if n:
+        places = pieced.select("doc_id", F.greatest(F.col("start") - MARGIN, F.lit(0)).alias("low"), "end")
+        parts = texts.join(F.broadcast(places) if n <= SENT_STRETCHES else places, "doc_id").select(
+            "doc_id", "low", F.substring("text", F.col("low") + 1, F.col("end") + MARGIN - F.col("low")).alias("text"))
+        # Whoever holds such a run first holds a whole passage, so none is missed here.
+        found = found.unionByName(_passages(texts, _chained(_sown(parts, min_words, 1)), similarity, min_words))
+    return _widest(found)
+
+
+def _sown(texts: DataFrame, words: int = 5, stretch: int = 16) -> DataFrame:
+    """(seed, doc_id, start, end) of the ``seeds`` of texts that begin at the place ``low`` of their documents."""
 
     def sow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
-            found = [(ids := seeds(text))[:1] + (np.full(len(ids[0]), doc_id),) + ids[1:]
-                     for doc_id, text in zip(*(c.to_pylist() for c in batch.columns))]
+            found = []
+            for doc_id, low, text in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, start, end = seeds(text, words, stretch)
+                found.append((ids, np.full(len(ids), doc_id), start + low, end + low))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*found), _SEED)], schema=_SEED)
 
-    sown = texts.mapInArrow(sow, "seed long, doc_id long, start int, end int")
+    return texts.mapInArrow(sow, "seed long, doc_id long, start int, end int")
+
+
+def _chained(sown: DataFrame) -> DataFrame:
+    """Chains of the seeds that each document shares with their first holders."""
     # Checkpointed, so that the join below has plain exchanges on both sides and a frequent seed can be split.
     first = cut_lineage(sown.groupBy("seed").agg(
         F.min(F.struct("doc_id", "start", "end")).alias("f"), F.max("doc_id").alias("last"))
@@ -384,9 +410,12 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, similarity: flo
                     yield (int(doc[0]), int(other[0]), int(start[a]), int(end[b]), int(other_start[a]), int(other_end[b]))
         return collected(rows(), _CHAIN)
 
-    chained = cut_lineage(shared.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id").mapInArrow(
+    return cut_lineage(shared.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id").mapInArrow(
         chain, "doc_id long, other_id long, start int, end int, other_start int, other_end int"))
 
+
+def _passages(texts: DataFrame, chained: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """The passages around chains, read on for as long as both texts agree."""
     found, reach = [], MARGIN
     stretches, few = chained, False
     while True:
@@ -397,7 +426,25 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, similarity: flo
         if not left:
             break
         reach, few = reach * MORE_MARGIN, left <= SENT_STRETCHES
-    return _widest(reduce(DataFrame.unionByName, found).drop("goes_on"))
+    return reduce(DataFrame.unionByName, found).drop("goes_on")
+
+
+def _pieced(chained: DataFrame, found: DataFrame, min_words: int, stretch: int = 16) -> DataFrame:
+    """(doc_id, start, end) of neighbouring chains that no passage holds together.
+
+    They may be pieces of one passage, each first held by another document.
+    """
+    rows = chained.select("doc_id", "start", "end", F.lit(0).alias("whole")).unionByName(
+        found.select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("whole")))
+    order = Window.partitionBy("doc_id").orderBy("start", "end", "whole")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(F.col("start") <= before + MARGIN, 0).otherwise(1)
+    joined = rows.withColumn("apart", apart).withColumn("run", F.sum("apart").over(order)).groupBy("doc_id", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.max("whole").alias("whole"))
+    # The outermost seeds leave out up to stretch - 1 words at each end; a word has at least a character and a blank.
+    least = 2 * (min_words - 2 * (stretch - 1)) - 1
+    length = F.col("end") - F.col("start")
+    return joined.where((length > F.col("whole")) & (length >= least)).select("doc_id", "start", "end")
 
 
 def _widest(passages: DataFrame) -> DataFrame:
