@@ -16,6 +16,7 @@ beside it.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +24,35 @@ from ..session import cut_lineage
 from .spatial import SEG_COLS, Grid, segment_grid, segment_pairs
 
 KEY = ["shard", "arc_id"]
+_PASS = pa.schema([("pass", pa.int32()), ("crossings", pa.int64()), ("repaired", pa.int64()), ("left", pa.int64())])
 
 # Original vertex indices an arc keeps: both ends, every vertex at or above the threshold, every restored one.
 KEPT = ("filter(sequence(0, size(points) - 1), i -> i = 0 OR i = size(points) - 1 "
         "OR importance[i] >= coalesce(threshold, 0D) OR array_contains(forced, i))")
 
 
+# Segments between the consecutive kept vertices ``k`` of an arc.
+SEGMENTS = ("transform(sequence(0, size(k) - 2), j -> named_struct('i0', k[j], 'i1', k[j + 1], "
+            "'x1', unit * points[k[j]].x, 'y1', unit * points[k[j]].y, "
+            "'x2', unit * points[k[j + 1]].x, 'y2', unit * points[k[j + 1]].y))")
+
+
 def kept_segments(arcs: DataFrame) -> DataFrame:
-    """(shard, arc_id, i0, i1, x1, y1, x2, y2): segments between consecutive kept vertices of each arc."""
-    k = arcs.select(*KEY, "points", F.expr(KEPT).alias("k")).where(F.size("k") >= 2)
-    pairs = F.expr("transform(sequence(0, size(k) - 2), j -> named_struct('i0', k[j], 'i1', k[j + 1]))")
-    s = k.select(*KEY, "points", F.explode(pairs).alias("s"))
-    p0, p1 = F.expr("points[s.i0]"), F.expr("points[s.i1]")
-    return s.select(*KEY, F.col("s.i0").alias("i0"), F.col("s.i1").alias("i1"),
-                    p0["x"].alias("x1"), p0["y"].alias("y1"), p1["x"].alias("x2"), p1["y"].alias("y2"))
+    """(shard, arc_id, i0, i1, x1, y1, x2, y2): segments between consecutive kept vertices of each arc, times ``unit``."""
+    k = arcs.select(*KEY, "points", "unit", F.expr(KEPT).alias("k")).where(F.size("k") >= 2)
+    return k.select(*KEY, F.inline(F.expr(SEGMENTS)))
+
+
+def segment_units(segs: DataFrame) -> DataFrame:
+    """(shard, unit): what brings the mean segment of each shard to a size between a half and one.
+
+    Shards may be in degrees or metres, and one grid fits all of them only if
+    their segments are alike in size.  Units are powers of two, so that no
+    coordinate is rounded and the same segments cross.
+    """
+    side = F.greatest(F.abs(F.col("x2") - F.col("x1")), F.abs(F.col("y2") - F.col("y1")))
+    mean = F.avg(F.when(side > 0, side))
+    return segs.groupBy("shard").agg(F.coalesce(F.pow(F.lit(2.0), -F.ceil(F.log2(mean))), F.lit(1.0)).alias("unit"))
 
 
 #: Rows up to which a table of changes is sent to all tasks instead of being shuffled.
@@ -58,10 +74,11 @@ def crossings(segs: DataFrame, others: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _fixable(hits: DataFrame) -> DataFrame:
-    """(shard, arc_id, i0, i1) of crossing segments that skip at least one original vertex."""
+    """(shard, arc_id, fix): the crossing segments of each arc that skip at least one original vertex."""
     a = hits.select("shard", "arc_id", "i0", "i1")
     b = hits.select("shard", F.col("b_arc_id").alias("arc_id"), F.col("b_i0").alias("i0"), F.col("b_i1").alias("i1"))
-    return a.unionByName(b).where(F.col("i1") > F.col("i0") + 1).distinct()
+    return a.unionByName(b).where(F.col("i1") > F.col("i0") + 1).groupBy(*KEY).agg(
+        F.collect_set(F.struct("i0", "i1")).alias("fix"))
 
 
 # The removed vertex of highest importance strictly between a segment's ends.
@@ -89,7 +106,10 @@ def repair_crossings(ranked: DataFrame, threshold: DataFrame, by: list[str] | No
     arcs = cut_lineage(ranked.join(F.broadcast(threshold), by, "left").select(
         *KEY, "points", "importance", F.col("threshold").cast("double").alias("threshold")))
     none = F.array().cast("array<int>")
-    first = cut_lineage(kept_segments(arcs.withColumn("forced", none)))
+    units = cut_lineage(segment_units(kept_segments(arcs.withColumns({"forced": none, "unit": F.lit(1.0)}))))
+    # A shard without segments has no unit and needs none.
+    sized = arcs.join(F.broadcast(units), "shard")
+    first = cut_lineage(kept_segments(sized.withColumn("forced", none)))
     grid = segment_grid(first)
     hits = cut_lineage(crossings(first, first.withColumn("fresh", F.lit(True)), grid))
     segment = [*KEY, "i0", "i1"]
@@ -99,8 +119,20 @@ def repair_crossings(ranked: DataFrame, threshold: DataFrame, by: list[str] | No
     found, n_gone = hits.count(), 0
     log = []
     for n in range(1, max_passes + 1):
-        fix = cut_lineage(_fixable(hits))
-        fixable = fix.count()
+        if not found:
+            log.append((n, 0, 0, 0))
+            break
+        # One stored table per pass: the arcs changed, each with its segments replaced and new and its vertices restored.
+        per_arc = _fixable(hits)
+        changed = sized.join(F.broadcast(per_arc) if 2 * found <= FEW else per_arc, KEY).join(
+            _latest(restored), KEY, "left").select(
+            *KEY, "points", "importance", "threshold", "unit", "fix", F.coalesce("forced", none).alias("before"),
+            F.expr(f"array_distinct(transform(fix, f -> {_BEST}))").alias("added")).withColumn(
+            "forced", F.array_union("before", "added")).withColumn("k", F.expr(KEPT))
+        # A segment is new if a restored vertex is one of its ends.
+        changed = cut_lineage(changed.select(*KEY, "fix", "forced", F.expr(
+            f"filter({SEGMENTS}, s -> array_contains(added, s.i0) OR array_contains(added, s.i1))").alias("fresh")))
+        fixable = changed.agg(F.sum(F.size("fix"))).first()[0] or 0
         if fixable == 0:
             log.append((n, found, 0, found))
             break
@@ -109,15 +141,8 @@ def repair_crossings(ranked: DataFrame, threshold: DataFrame, by: list[str] | No
         def small(df: DataFrame, rows: int = fixable) -> DataFrame:
             return F.broadcast(df) if rows <= FEW else df
 
-        per_arc = fix.groupBy(*KEY).agg(F.collect_list(F.struct("i0", "i1")).alias("fix"))
-        changed = arcs.join(small(per_arc), KEY).join(_latest(restored), KEY, "left").withColumn(
-            "added", F.expr(f"array_distinct(transform(fix, f -> {_BEST}))")).withColumn(
-            "forced", F.array_union(F.coalesce("forced", none), "added"))
-        # A segment is new if a restored vertex is one of its ends.
-        ends = cut_lineage(changed.drop("fix"))
-        fresh = cut_lineage(kept_segments(ends).join(ends.select(*KEY, "added"), KEY).where(
-            "array_contains(added, i0) or array_contains(added, i1)").drop("added"))
-        restored = restored.unionByName(ends.select(*KEY, "forced", F.lit(n).alias("pass")))
+        fix, fresh = changed.select(*KEY, F.inline("fix")), changed.select(*KEY, F.inline("fresh"))
+        restored = restored.unionByName(changed.select(*KEY, "forced", F.lit(n).alias("pass")))
         gone = gone.unionByName(fix)
         stay = first.unionByName(new).join(small(gone, n_gone), segment, "left_anti")
         new = new.unionByName(fresh)
@@ -130,5 +155,5 @@ def repair_crossings(ranked: DataFrame, threshold: DataFrame, by: list[str] | No
         found = left
     out = arcs.join(_latest(restored), KEY, "left").withColumn("forced", F.coalesce("forced", none)).select(
         *KEY, F.expr(f"transform({KEPT}, i -> points[i])").alias("points"), F.size("forced").alias("restored"))
-    passes = spark.createDataFrame(log, "pass int, crossings long, repaired long, left long")
+    passes = spark.createDataFrame(pa.table(list(zip(*log)), schema=_PASS))
     return out, passes

@@ -182,7 +182,7 @@ def _cover(df: DataFrame, grid: Grid, home: str, xmin="xmin", ymin="ymin", xmax=
     """Lists each box under the cells it covers, in its own grid (``home``) and in all coarser ones."""
     side = F.greatest(F.col(xmax) - F.col(xmin), F.col(ymax) - F.col(ymin))
     if len(grid.cells) == 1:
-        df = df.withColumn("cell", F.lit(grid.cells[0])).withColumn(home, F.lit(True))
+        df = df.withColumns({"cell": F.lit(grid.cells[0]), home: F.lit(True)})
     else:
         widths = F.array(*map(F.lit, grid.cells))
         own = F.coalesce(*(F.when(side <= c, F.lit(c)) for c in grid.cells), F.lit(grid.cells[-1]))
@@ -196,6 +196,22 @@ def _cover(df: DataFrame, grid: Grid, home: str, xmin="xmin", ymin="ymin", xmax=
 # --------------------------------------------------------------------------- box join
 
 
+def box_candidates(left: DataFrame, right: DataFrame, grid: Grid, on: Sequence[str] = ()) -> DataFrame:
+    """Left and right boxes that share a cell of the larger one's grid, once for each such cell."""
+    lc = _cover(left, grid, "_home")
+    rr = right.withColumnsRenamed({c: f"r_{c}" for c in ("xmin", "ymin", "xmax", "ymax")})
+    rc = _cover(rr, grid, "_r_home", "r_xmin", "r_ymin", "r_xmax", "r_ymax")
+    at = ["cell", "cx", "cy"]
+    if len(grid.cells) > 1:
+        # A coarse cell may hold very many small boxes, which must not be compared with each other there: boxes at
+        # home on the left meet all on the right, others only those at home on the right.
+        at.append("_met")
+        both = F.col("_r_home") & (F.col("cell") > grid.cells[0])
+        lc = lc.withColumn("_met", F.when(F.col("_home"), 0).otherwise(1))
+        rc = rc.withColumn("_met", F.explode(F.when(both, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    return lc.join(rc, [*on, *at]).drop("_met", "_home", "_r_home")
+
+
 def box_pairs(left: DataFrame, right: DataFrame, grid: Grid, on: Sequence[str] = ()) -> DataFrame:
     """Pairs of left and right boxes that overlap or touch, each pair once.
 
@@ -203,18 +219,12 @@ def box_pairs(left: DataFrame, right: DataFrame, grid: Grid, on: Sequence[str] =
     ymax; right's box columns come back prefixed ``r_``.  ``on`` lists extra
     equality keys present on both sides.  Any grid gives the same pairs.
     """
-    lc = _cover(left, grid, "_home")
-    rr = right
-    for c in ("xmin", "ymin", "xmax", "ymax"):
-        rr = rr.withColumnRenamed(c, f"r_{c}")
-    rc = _cover(rr, grid, "_r_home", "r_xmin", "r_ymin", "r_xmax", "r_ymax")
-    j = lc.join(rc, [*on, "cell", "cx", "cy"])
+    j = box_candidates(left, right, grid, on)
     overlap = ((F.col("xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("xmax"))
                & (F.col("ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("ymax")))
     ref = ((_cell(F.greatest("xmin", "r_xmin"), F.col("cell")) == F.col("cx"))
            & (_cell(F.greatest("ymin", "r_ymin"), F.col("cell")) == F.col("cy")))
-    # Two boxes meet in the grid of the larger one only.
-    return j.where(overlap & ref & (F.col("_home") | F.col("_r_home"))).drop("cell", "cx", "cy", "_home", "_r_home")
+    return j.where(overlap & ref).drop("cell", "cx", "cy")
 
 
 # --------------------------------------------------------------------------- point in polygon
@@ -264,22 +274,19 @@ def segment_pairs(a: DataFrame, b: DataFrame, grid: Grid, on: Sequence[str] = ()
     come back as bx1, by1, bx2, by2.  Adds the orientation values o1..o4 used
     by callers to tell crossings from touches and collinear overlaps.
     """
-    ab = a.withColumn("xmin", F.least("x1", "x2")).withColumn("xmax", F.greatest("x1", "x2")).withColumn(
-        "ymin", F.least("y1", "y2")).withColumn("ymax", F.greatest("y1", "y2"))
-    bb = b
-    for c in SEG_COLS:
-        bb = bb.withColumnRenamed(c, f"b{c}")
-    bb = bb.withColumn("xmin", F.least("bx1", "bx2")).withColumn("xmax", F.greatest("bx1", "bx2")).withColumn(
-        "ymin", F.least("by1", "by2")).withColumn("ymax", F.greatest("by1", "by2"))
-    j = box_pairs(ab, bb, grid, on)
+    def boxed(df: DataFrame, prefix: str = "") -> DataFrame:
+        return df.withColumns({f"{axis}{side}": pick(f"{prefix}{axis}1", f"{prefix}{axis}2")
+                               for axis in "xy" for side, pick in (("min", F.least), ("max", F.greatest))})
+
+    j = box_pairs(boxed(a), boxed(b.withColumnsRenamed({c: f"b{c}" for c in SEG_COLS}), "b"), grid, on)
     x1, y1, x2, y2 = (F.col(n) for n in SEG_COLS)
     u1, v1, u2, v2 = (F.col(f"b{n}") for n in SEG_COLS)
 
     def orient(ax, ay, bx, by, cx, cy):
         return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
-    j = j.withColumn("o1", orient(x1, y1, x2, y2, u1, v1)).withColumn("o2", orient(x1, y1, x2, y2, u2, v2))
-    j = j.withColumn("o3", orient(u1, v1, u2, v2, x1, y1)).withColumn("o4", orient(u1, v1, u2, v2, x2, y2))
+    j = j.withColumns({"o1": orient(x1, y1, x2, y2, u1, v1), "o2": orient(x1, y1, x2, y2, u2, v2),
+                       "o3": orient(u1, v1, u2, v2, x1, y1), "o4": orient(u1, v1, u2, v2, x2, y2)})
     meets = (F.signum("o1") * F.signum("o2") <= 0) & (F.signum("o3") * F.signum("o4") <= 0)
     return j.where(meets).drop("xmin", "ymin", "xmax", "ymax", "r_xmin", "r_ymin", "r_xmax", "r_ymax")
 

@@ -79,11 +79,11 @@ def topology_build(spark: SparkSession, root: str) -> DataFrame:
 
 def _ranked(layer: DataFrame, spherical: bool | Column = False):
     """Topology and vertex ranks of a layer.  Each stage is written to the checkpoint folder: the
-    topology reads its input several times, and cutting lineage keeps every later plan small."""
+    topology reads its input several times, and cutting lineage keeps every later plan small.  The
+    rings' references are not written here, as not every caller reads them."""
     layer = cut_lineage(layer.select("shard", "fid", "geometry"))
     arcs, ring_arcs = build_topology(layer)
-    arcs, ring_arcs = cut_lineage(arcs), cut_lineage(ring_arcs)
-    return cut_lineage(vertex_importance(arcs, spherical=spherical)), ring_arcs
+    return cut_lineage(vertex_importance(cut_lineage(arcs), spherical=spherical)), ring_arcs
 
 
 def vertex_importance_table(spark: SparkSession, root: str) -> DataFrame:
@@ -105,6 +105,7 @@ def simplified_layer(layer: DataFrame, retain: float | Column, spherical: bool |
     """
     by = by or ["shard"]
     ranked, ring_arcs = _ranked(layer, spherical)
+    ring_arcs = cut_lineage(ring_arcs)
     thr = retain_threshold(ranked, retain, by)
     if repair:
         arcs, _ = repair_crossings(ranked, thr, by)

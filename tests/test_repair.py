@@ -8,7 +8,7 @@ import math
 import numpy as np
 from pyspark.sql import types as T
 
-from ballotgrid.operators.repair import repair_crossings
+from ballotgrid.operators.repair import repair_crossings, segment_units
 from ballotgrid.operators.topology import simplify_arcs
 from ballotgrid.sources.tables import POINT
 
@@ -106,3 +106,9 @@ def test_later_passes_find_what_comparing_all_segments_finds(spark):
     assert len(log) > 2 and log[0]["crossings"] == strict_crossings(
         [(r["shard"], r["arc_id"], r["points"]) for r in simplify_arcs(ranked, thr).collect()])
     assert log[-1]["left"] == strict_crossings(arcs) == 0
+
+
+def test_shards_in_degrees_and_metres_get_segments_of_like_size(spark):
+    segs = spark.createDataFrame([("degrees", 0.0, 0.0, 0.01, 0.003), ("degrees", 0.0, 0.0, 0.0, 0.02), ("metres", 5.0, 0.0, 905.0, 7.0),
+                                  ("points", 1.0, 1.0, 1.0, 1.0)], "shard string, x1 double, y1 double, x2 double, y2 double")
+    assert {r.shard: r.unit for r in segment_units(segs).collect()} == {"degrees": 64.0, "metres": 1 / 1024, "points": 1.0}

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ballotgrid.functions.geometry import feature_measures, lcc_forward_sql, lcc_inverse_sql
 from ballotgrid.operators.overlay import overlap_areas
-from ballotgrid.operators.spatial import Grid, box_grid, box_pairs, containing_polygons, intersecting_pairs
+from ballotgrid.operators.spatial import Grid, box_candidates, box_grid, box_pairs, containing_polygons, intersecting_pairs
 from ballotgrid.sources.tables import GEOMETRY
 
 
@@ -168,6 +168,14 @@ def test_box_pairs_equal_comparing_all_whatever_the_sizes(spark):
         assert len(got) == len(want) and set(got) == want
 
 
+def test_small_boxes_are_not_compared_in_the_cells_of_large_ones(spark):
+    small = [(n, n % 50 * 2.0, n // 50 * 2.0, n % 50 * 2.0 + 0.9, n // 50 * 2.0 + 0.9) for n in range(2500)]
+    boxes = spark.createDataFrame([*small, (2500, 0.0, 0.0, 100.0, 100.0)],
+                                  "a int, xmin double, ymin double, xmax double, ymax double")
+    # Each small box meets itself and the large one, which meets all.
+    assert box_candidates(boxes, boxes.withColumnRenamed("a", "b"), Grid((1.0, 128.0))).count() == 3 * 2500 + 1
+
+
 def test_grid_follows_the_sizes():
     assert Grid.of({0: (100, 80.0), 1: (50, 75.0)}).cells == (pytest.approx(155 / 150),)
     assert Grid.of({}).cells == (1.0,)
