@@ -46,12 +46,24 @@ _CHAIN = pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("start",
 
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every run of characters other than ASCII blanks, in code points."""
-    code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    inside = np.concatenate([[False], (code != 32) & ((code < 9) | (code > 13)), [False]])
+    code = np.frombuffer(text.encode(), np.uint8) if text.isascii() else np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    inside = np.zeros(len(code) + 2, bool)
+    inside[1:-1] = (code != 32) & (code - code.dtype.type(9) > 4)  # below 9, unsigned numbers wrap around to large ones
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     return edges[::2], edges[1::2]
 
 
+def least_places(values: np.ndarray, stretch: int) -> np.ndarray:
+    """Where the least value of some stretch of neighbours first stands, ascending."""
+    at, size = np.arange(len(values)), 1
+    while size < min(stretch, len(values)):
+        # Two stretches that touch or overlap make a longer one.
+        step = min(size, stretch - size, len(values) - size)
+        left, right = at[:-step], at[step:]
+        at, size = np.where(values[right] < values[left], right, left), size + step
+    return at[np.concatenate([[True], at[1:] != at[:-1]])]
+
+
 def seeds(text: str, words: int = 5, stretch: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of the runs of words that are least in some stretch of runs.
 
@@ -67,15 +79,18 @@ def seeds(text: str, words: int = 5, stretch: int = 16) -> tuple[np.ndarray, np.
     for i in range(words):
         runs = (runs ^ hashes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(29)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, min(stretch, n))
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    order = np.lexsort((at, runs[at]))
-    value, place = runs[at][order], at[order]
-    begins = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (np.diff(place) > stretch)]))
-    number = np.empty(len(at), np.uint64)
-    number[order] = np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))
+    at = least_places(runs, stretch)
+    found = runs[at]
+    order = np.argsort(found, kind="stable")
+    value = found[order]
+    other = value[1:] != value[:-1]
+    if not other.all():
+        begins = np.flatnonzero(np.concatenate([[True], other | (np.diff(at[order]) > stretch)]))
+        number = np.empty(len(at), np.uint64)
+        number[order] = np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))
+        found = found + number * np.uint64(0x9E3779B97F4A7C15)
     starts, ends = word_places(text)
-    return (runs[at] + number * np.uint64(0x9E3779B97F4A7C15)).view(np.int64), starts[at], ends[at + words - 1]
+    return found.view(np.int64), starts[at], ends[at + words - 1]
 
 
 def chains(start: np.ndarray, end: np.ndarray, other: np.ndarray, gap_cost: float = 0.1) -> list[list[int]]:
@@ -182,26 +197,33 @@ def equal_runs(a_words: list[bytes], b_words: list[bytes], core: tuple[int, int,
     A run that is repeated is matched by its number, the first with the first.
     """
     i, k, j, m = core
-    seen: Counter = Counter()
-    places: dict[tuple, int] = {}
-    for y in range(j, m - words + 1):
-        run = tuple(b_words[y:y + words])
-        places[run, seen[run]] = y
-        seen[run] += 1
-    seen.clear()
+    runs = list(zip(*(b_words[j + n:m - words + 1 + n] for n in range(words))))
+    # The first place of each run; a repeated one leads on to its next place.
+    places = dict(zip(reversed(runs), range(j + len(runs) - 1, j - 1, -1)))
+    following: dict[int, int] = {}
+    if len(places) < len(runs):
+        latest: dict[tuple, int] = {}
+        for y, run in enumerate(runs, j):
+            if run in latest:
+                following[latest[run]] = y
+            latest[run] = y
     # The longest ascending choice: for each length, the match that ends it earliest, and what each match goes on from.
     ends: list[int] = []
     last: list[int] = []
     found: list[tuple[int, int, int]] = []
-    for x in range(i, k - words + 1):
-        run = tuple(a_words[x:x + words])
-        y = places.get((run, seen[run]))
-        seen[run] += 1
-        if y is not None:
+    for x, run in enumerate(zip(*(a_words[i + n:k - words + 1 + n] for n in range(words))), i):
+        y = places.get(run)
+        if y is None:
+            continue
+        places[run] = following.get(y)
+        if not ends or y > ends[-1]:
+            found.append((x, y, last[-1] if last else -1))
+            ends.append(y)
+            last.append(len(found) - 1)
+        else:
             at = bisect_left(ends, y)
-            ends[at:at + 1] = [y]
-            last[at:at + 1] = [len(found)]
             found.append((x, y, last[at - 1] if at else -1))
+            ends[at], last[at] = y, len(found) - 1
     chosen, n = [], last[-1] if last else -1
     while n >= 0:
         x, y, n = found[n]
@@ -218,6 +240,9 @@ def aligned_blocks(a_words: list[bytes], b_words: list[bytes], core: tuple[int,
     Only the words between neighbouring blocks are aligned, so the work grows
     with the length of the texts.
     """
+    i, k, j, m = core
+    if k - i >= words and a_words[i:k] == b_words[j:m]:
+        return [(i, k, j, m, 0, k - i)]
     found: list[tuple[int, int, int, int, int, int]] = []
     for i, j in equal_runs(a_words, b_words, core, words):
         k, m, common = i + words, j + words, 0
